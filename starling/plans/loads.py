@@ -213,3 +213,86 @@ __all__ = [
     "top_listeners_after_load",
     "two_step_incremental_load",
 ]
+
+
+# -- the same loads in SQL, as stated results for tests over Parquet views -----------------
+_STAR_CTES = """
+WITH ev AS (SELECT *, trunc(length) AS len FROM listen_events),
+latest AS (SELECT user_id, max(ts) AS ts FROM ev
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id),
+users AS (SELECT DISTINCT e.user_id, e.first_name, e.last_name, e.gender, e.level
+          FROM ev e JOIN latest m ON e.user_id = m.user_id AND e.ts = m.ts),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, CAST(trunc(duration) AS DOUBLE) AS duration
+          FROM song_catalog WHERE song_id IS NOT NULL),
+artists AS (SELECT artist_id, artist_name AS name, artist_location AS location,
+                   max(CAST(trunc(artist_latitude) AS DOUBLE)) AS latitude,
+                   max(CAST(trunc(artist_longitude) AS DOUBLE)) AS longitude
+            FROM song_catalog WHERE artist_id IS NOT NULL GROUP BY 1, 2, 3),
+time AS (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM ev WHERE ts IS NOT NULL),
+plays AS (SELECT DISTINCT make_timestamp(e.ts * 1000) AS start_time, e.user_id, e.level,
+                 s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+          FROM ev e
+          JOIN songs s ON e.song = s.title AND e.len = s.duration
+          JOIN (SELECT DISTINCT artist_id, name FROM artists) a
+            ON a.artist_id = s.artist_id AND a.name = e.artist_name)
+"""
+
+FIRST_LOAD_STAR_SQL = _STAR_CTES + """
+SELECT 'users' AS table_name, count(*) AS row_count FROM users
+UNION ALL SELECT 'songs', count(*) FROM songs
+UNION ALL SELECT 'artists', count(*) FROM artists
+UNION ALL SELECT 'time', count(*) FROM time
+UNION ALL SELECT 'songplays', count(*) FROM plays
+"""
+
+TOP_LISTENERS_AFTER_LOAD_SQL = _STAR_CTES + """
+SELECT user_id, level, count(*) AS plays FROM plays GROUP BY 1, 2
+ORDER BY plays DESC, user_id, level LIMIT 10
+"""
+
+LOAD_USERS_DIMENSION_SQL = _STAR_CTES + """
+SELECT * FROM users WHERE user_id NOT IN (SELECT user_id FROM known_users)
+"""
+
+LOAD_SONGS_DIMENSION_SQL = _STAR_CTES + """
+SELECT * FROM songs WHERE song_id NOT IN (SELECT song_id FROM known_songs)
+"""
+
+LOAD_ARTISTS_DIMENSION_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       max(CAST(trunc(artist_latitude) AS DOUBLE)) AS latitude,
+       max(CAST(trunc(artist_longitude) AS DOUBLE)) AS longitude
+FROM song_catalog
+WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM known_artists)
+GROUP BY 1, 2, 3
+"""
+
+LOAD_TIME_DIMENSION_SQL = """
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour,
+       CAST(day(start_time) AS INTEGER) AS day, CAST(weekofyear(start_time) AS INTEGER) AS week,
+       CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time
+      FROM listen_events WHERE ts IS NOT NULL)
+"""
+
+# The fact rows a load appends against known plus newly loaded songs and
+# artists, without their ids (whose values are open).
+LOAD_SONGPLAYS_FACT_SQL = """
+WITH ev AS (SELECT *, trunc(length) AS len FROM listen_events),
+songs AS (SELECT song_id, title, artist_id, duration FROM known_songs
+          UNION ALL
+          SELECT DISTINCT song_id, title, artist_id, CAST(trunc(duration) AS DOUBLE)
+          FROM song_catalog
+          WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM known_songs)),
+names AS (SELECT DISTINCT artist_id, name FROM (
+          SELECT artist_id, name FROM known_artists
+          UNION ALL
+          SELECT artist_id, artist_name FROM song_catalog
+          WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM known_artists)))
+SELECT DISTINCT make_timestamp(e.ts * 1000) AS start_time, e.user_id, e.level,
+       s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+FROM ev e
+JOIN songs s ON e.song = s.title AND e.len = s.duration
+JOIN names a ON a.artist_id = s.artist_id AND a.name = e.artist_name
+"""

@@ -25,27 +25,34 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.specs = dict(specs or ALL_TABLES)
+        self.specs = dict(ALL_TABLES if specs is None else specs)
+        self._versions: dict[str, tuple[int, str]] | None = None
 
     # -- locations -----------------------------------------------------------
     def _versions_path(self) -> str:
         return f"{self.root}/_versions"
 
+    def _version_log(self) -> dict[str, tuple[int, str]]:
+        """Latest (version, folder) per replaced table, read once per instance."""
+        if self._versions is None:
+            self._versions = {}
+            try:
+                rows = (
+                    self.spark.read.schema("table string, version long, folder string")
+                    .json(self._versions_path())
+                    .collect()
+                )
+            except AnalysisException:
+                rows = []
+            for r in rows:
+                if r["table"] not in self._versions or r["version"] > self._versions[r["table"]][0]:
+                    self._versions[r["table"]] = (r["version"], r["folder"])
+        return self._versions
+
     def location(self, name: str) -> str:
         """Folder holding the current contents of table ``name``."""
-        try:
-            log = self.spark.read.schema("table string, version long, folder string").json(
-                self._versions_path()
-            )
-            row = (
-                log.where(F.col("table") == name)
-                .orderBy(F.col("version").desc())
-                .select("folder")
-                .first()
-            )
-        except AnalysisException:
-            row = None
-        return f"{self.root}/{row['folder']}" if row else f"{self.root}/{name}"
+        entry = self._version_log().get(name)
+        return f"{self.root}/{entry[1]}" if entry else f"{self.root}/{name}"
 
     # -- DDL -----------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -96,16 +103,11 @@ class Warehouse:
             [(name, version, folder)], "table string, version long, folder string"
         )
         record.coalesce(1).write.mode("append").json(self._versions_path())
+        self._version_log()[name] = (version, folder)
 
     def _next_version(self, name: str) -> int:
-        try:
-            log = self.spark.read.schema("table string, version long, folder string").json(
-                self._versions_path()
-            )
-            top = log.where(F.col("table") == name).agg(F.max("version")).first()[0]
-        except AnalysisException:
-            top = None
-        return (top or 0) + 1
+        entry = self._version_log().get(name)
+        return (entry[0] if entry else 0) + 1
 
     def count(self, name: str) -> int:
         return self.read(name).count()
