@@ -22,17 +22,16 @@ def empty_history(spark: SparkSession) -> DataFrame:
 def level_periods(rows: DataFrame, key: str = "user_id", value: str = "level", at: str = "ts") -> DataFrame:
     """Periods from (key, at, value) rows: ordered by time, then value; a period
     starts at a key's first row and wherever the value differs from the
-    previous row's."""
+    previous row's. The previous row is found per (key, day), so a key with
+    very many rows does not land in one task."""
+    from starling.operators.sequence import previous_in_order
+
     base = rows.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, at, value)
-    w = Window.partitionBy(key).orderBy(at, value)
-    flagged = base.withColumn("_n", F.row_number().over(w)).withColumn("_prev", F.lag(value).over(w))
-    starts = flagged.where((F.col("_n") == 1) | ~F.col("_prev").eqNullSafe(F.col(value)))
-    periods = starts.select(
-        key,
-        value,
-        F.col(at).alias("valid_from"),
-        F.lead(at).over(w).alias("valid_to"),
-    )
+    prev = previous_in_order(base, key, at, [value], [at, value])
+    starts = prev.where(F.col(f"prev_{at}").isNull() | ~F.col(f"prev_{value}").eqNullSafe(F.col(value)))
+    starts = starts.select(key, value, F.col(at).alias("valid_from"))
+    w = Window.partitionBy(key).orderBy("valid_from", value)
+    periods = starts.withColumn("valid_to", F.lead("valid_from").over(w))
     return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 

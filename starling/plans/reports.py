@@ -389,7 +389,12 @@ GROUP BY ALL HAVING count(*) >= 3
 
 
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
-    """Users who confirmed a cancellation, when first, and their distinct plays before."""
+    """Users who confirmed a cancellation, when first, and their distinct plays before.
+
+    The plays are matched to churned users by an inner join (which adaptive
+    execution can split when one user holds many plays) and counted before
+    being attached back, so users without plays get 0.
+    """
     log = _log(spark, root).where(signed_in())
     churn = (
         log.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull())
@@ -397,10 +402,15 @@ def churned_users(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min("ts").alias("churn_ts"))
     )
     plays = log.where(next_song()).distinct().select("user_id", F.col("ts").alias("play_ts"))
-    counted = churn.join(plays, "user_id", "left").groupBy("user_id", "churn_ts").agg(
-        F.count_if(F.col("play_ts") < F.col("churn_ts")).alias("plays_before")
+    before = (
+        plays.join(churn, "user_id")
+        .where(F.col("play_ts") < F.col("churn_ts"))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("plays_before"))
+    )
+    return churn.join(before, "user_id", "left").select(
+        "user_id", "churn_ts", F.coalesce("plays_before", F.lit(0)).alias("plays_before")
     )
-    return counted
 
 
 CHURNED_USERS_SQL = """
@@ -415,29 +425,6 @@ GROUP BY c.user_id, c.churn_ts
 """
 
 
-def level_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each change of level in a signed-in user's history ordered by ts, then level."""
-    log = _log(spark, root).where(signed_in() & F.col("ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts", "level")
-    seq = log.select("user_id", "ts", "level").withColumn("from_level", F.lag("level").over(w))
-    return seq.where(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("level"))).select(
-        "user_id", "ts", "from_level", F.col("level").alias("to_level")
-    )
-
-
-def user_level_history(spark: SparkSession, root: str) -> DataFrame:
-    """Periods of unchanged level per signed-in user, merged into a stored
-    history table (empty at first) and read back from it."""
-    from starling.operators.history import empty_history, merge_level_history
-    from starling.session import work_location
-    from starling.sources.warehouse import Warehouse
-
-    log = _log(spark, root).where(signed_in())
-    wh = Warehouse(spark, work_location(spark, "level-history"), specs={})
-    wh.replace("user_level_history", merge_level_history(empty_history(spark), log))
-    return wh.read("user_level_history")
-
-
 def latest_event_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Every logged event at its user's latest instant, ties and repeats kept."""
     from starling.operators.latest import latest_rows
