@@ -1,0 +1,59 @@
+"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries counters.
+
+Each partition folds its rows, Arrow batch by Arrow batch, into at most ``k``
+counters (subtracting the (k+1)-th largest count whenever more are held), so a
+partition's summary undercounts any item by at most its rows / (k + 1). The
+summaries are summed by an ordinary aggregation; the summed estimate of an
+item then undercounts its true count by at most N / (k + 1) over all N rows,
+and never overcounts.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fold(counters: dict, batch: pd.Series, k: int) -> dict:
+    for item, c in batch.value_counts(sort=False).items():
+        counters[item] = counters.get(item, 0) + int(c)
+    if len(counters) > k:
+        cut = sorted(counters.values(), reverse=True)[k]
+        counters = {i: c - cut for i, c in counters.items() if c > cut}
+    return counters
+
+
+def heavy_hitter_counts(df: DataFrame, item: str, k: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries of column ``item`` (a string),
+    summed across partitions: item, estimate (a lower bound of its count)."""
+    from starling.session import ship_package
+
+    ship_package(df.sparkSession)
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("estimate", T.LongType())])
+
+    def summarize(batches):
+        counters: dict = {}
+        for b in batches:
+            counters = _fold(counters, b[item], k)
+        yield pd.DataFrame({"item": list(counters.keys()), "estimate": list(counters.values())}, columns=["item", "estimate"])
+
+    summaries = df.select(item).mapInPandas(summarize, schema)
+    return summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
+
+
+def frequent_items(df: DataFrame, item: str, share: float, error: float) -> tuple[DataFrame, int]:
+    """Items whose count is at least ``share`` of all rows, in one pass over
+    the rows with ``ceil(1/error)`` counters per partition.
+
+    Every item at or above ``share`` is returned and none below
+    ``share - error``; each estimate is within ``error`` of all rows below the
+    true count. Returns (items with estimate, total rows).
+    """
+    k = math.ceil(1 / error)
+    total = df.count()
+    est = heavy_hitter_counts(df, item, k)
+    return est.where(F.col("estimate") >= F.lit((share - error) * total)), total

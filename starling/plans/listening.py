@@ -51,6 +51,41 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("user_level_history")
 
 
+# Results of the level and session jobs stated in SQL with per-user windows
+# (exact on any data; the jobs compute the same with (user, day) windows).
+LEVEL_CHANGES_SQL = """
+WITH r AS (SELECT user_id, ts, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, level) AS prev
+           FROM listen_events WHERE user_id IS NOT NULL AND user_id <> '' AND ts IS NOT NULL)
+SELECT user_id, ts, prev AS from_level, level AS to_level FROM r
+WHERE prev IS NOT NULL AND prev IS DISTINCT FROM level
+"""
+
+USER_LEVEL_HISTORY_SQL = """
+WITH r AS (SELECT user_id, ts, level,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts, level) AS n,
+                  lag(level) OVER (PARTITION BY user_id ORDER BY ts, level) AS prev
+           FROM listen_events WHERE user_id IS NOT NULL AND user_id <> '' AND ts IS NOT NULL),
+s AS (SELECT user_id, level, ts AS valid_from FROM r WHERE n = 1 OR prev IS DISTINCT FROM level)
+SELECT user_id, level, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, level) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, level) IS NULL AS is_current
+FROM s
+"""
+
+SESSIONIZE_BY_INACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_events
+           WHERE user_id IS NOT NULL AND user_id <> '' AND ts IS NOT NULL),
+g AS (SELECT user_id, ts, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
+        OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= 1800000 THEN 1 ELSE 0 END AS s
+      FROM d),
+n AS (SELECT user_id, ts, sum(s) OVER (PARTITION BY user_id ORDER BY ts
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS events FROM n GROUP BY 1, 2
+"""
+
+
+
 # -- sessions -------------------------------------------------------------------------------------
 def inactivity_sessions(log: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """Sessions rebuilt from event times: per signed-in user, a new session

@@ -288,11 +288,16 @@ def load_star(
     staging_songs: DataFrame,
     one_row_per_user: bool = False,
     skip_held_plays: bool = False,
+    quarantine_plays: bool = False,
 ) -> list[LoadReport]:
     """Append users, songs, artists, time, then plays, in that order.
 
     Creates any missing table first. Works the same for a first load (empty
     tables) and an incremental one. Sizes are read from the stored tables.
+
+    A play with a NULL required value fails the fact write, so no play is
+    appended; with ``quarantine_plays`` such plays go to ``play_quarantine``
+    instead and the others load.
     """
     wh.create_all(LOAD_ORDER)
     before = {t: wh.count(t) for t in LOAD_ORDER}
@@ -304,8 +309,16 @@ def load_star(
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
         plays = new_plays_only(plays, fact)
-    plays = require_columns(with_play_ids(plays, fact), list(SONGPLAYS.required), "songplays")
-    wh.append("songplays", plays)
+    plays = with_play_ids(plays, fact)
+    if quarantine_plays:
+        plays = _materialize(plays)
+        bad = F.lit(False)
+        for c in SONGPLAYS.required:
+            bad = bad | F.col(c).isNull()
+        wh.specs.setdefault("play_quarantine", SONGPLAYS)
+        wh.append("play_quarantine", plays.where(bad))
+        plays = plays.where(~bad)
+    wh.append("songplays", require_columns(plays, list(SONGPLAYS.required), "songplays"))
     after = {t: wh.count(t) for t in LOAD_ORDER}
     return [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
 
