@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.joins import BROADCAST_LIMIT, size_aggregates
 from starling.session import checkpoint_dir
 
 
@@ -21,14 +22,19 @@ def not_in(source: DataFrame, target: DataFrame, key: str, target_key: str | Non
     * empty target: every source row passes, NULL keys included;
     * target holding a NULL key: no row passes;
     * otherwise: rows with a non-NULL key absent from the target.
+
+    The same pass that counts the target measures its key bytes; the keys are
+    broadcast only when that measured size is small.
     """
     tk = target_key or key
-    rows, keyed = target.agg(F.count(F.lit(1)), F.count(F.col(tk))).first()
+    keys = target.select(F.col(tk).alias(key))
+    stats = keys.agg(F.count(F.col(key)).alias("_keyed"), *size_aggregates(keys)).first()
+    rows, keyed = stats["_rows"], stats["_keyed"]
     if rows == 0:
         return source
     if keyed < rows:
         return source.where(F.lit(False))
-    probe = target.select(F.col(tk).alias(key))
+    probe = F.broadcast(keys) if (stats["_bytes"] or 0) <= BROADCAST_LIMIT else keys
     return source.where(F.col(key).isNotNull()).join(probe, on=key, how="left_anti")
 
 

@@ -47,7 +47,6 @@ def seeded_warehouse(spark: SparkSession, root: str, label: str, target: str | N
     wh = new_warehouse(spark, label, target)
     known = earlier_load(spark, root)
     star.seed_from_snapshot(wh, known["users"], known["songs"], known["artists"], known["songplays"])
-    wh.create_all(LOAD_ORDER)
     return wh
 
 
@@ -137,7 +136,6 @@ def load_artists_dimension(spark: SparkSession, root: str) -> DataFrame:
 def load_time_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Fill an empty time table from every distinct event instant of the log."""
     wh = new_warehouse(spark, "time-load")
-    wh.create("time")
     events, _ = staged(spark, root)
     return star.append_times(wh, events)
 
@@ -174,7 +172,6 @@ def load_songplays_exact_length(spark: SparkSession, root: str, places: int = 5)
     """First-load play fact matching lengths at five decimal places (truncated)."""
     events, songs = staged(spark, root, places)
     wh = new_warehouse(spark, "exact-length")
-    wh.create_all(LOAD_ORDER)
     song_rows = star.new_songs(songs, wh.read("songs"))
     artist_rows = star.new_artists(songs, wh.read("artists"))
     plays = star.resolve_plays(events, song_rows, artist_rows)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.numeric import truncate_whole
+from starling.operators.joins import broadcast_if_small
 from starling.functions.text import listener_state, platform_of
 from starling.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, month_start, week_start
 from starling.sources.tables import read_table
@@ -496,6 +497,7 @@ def match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .withColumn("hit", F.lit(True))
     )
+    keys = broadcast_if_small(keys)
     joined = log.join(
         keys,
         (log.artist_name == keys.k_artist)

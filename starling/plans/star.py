@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.numeric import truncate_decimal, truncate_whole
 from starling.functions.time import calendar_parts, epoch_ms_to_timestamp
+from starling.operators.joins import broadcast_if_small
 from starling.operators.keys import next_id, not_in, with_dense_ids, with_sparse_ids
 from starling.operators.latest import latest_rows, one_row_per_key
 from starling.sources.tables import (
@@ -161,9 +162,11 @@ def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFram
 
     The match is exact (case and blanks matter, NULL never matches) on the
     staged, truncated length against the stored duration. Unmatched events are
-    dropped. ``location`` and ``user_agent`` are the listener's.
+    dropped. ``location`` and ``user_agent`` are the listener's. The catalog
+    side is broadcast when its measured size allows; otherwise both sides
+    are shuffled on the three match keys.
     """
-    pairs = song_artist_pairs(songs, artists)
+    pairs = broadcast_if_small(song_artist_pairs(songs, artists))
     ev = staging_events.alias("e")
     sa = pairs.alias("sa")
     matched = ev.join(
@@ -292,14 +295,14 @@ def load_star(
 ) -> list[LoadReport]:
     """Append users, songs, artists, time, then plays, in that order.
 
-    Creates any missing table first. Works the same for a first load (empty
-    tables) and an incremental one. Sizes are read from the stored tables.
+    A table not created yet counts as empty and is created by its first
+    append, so the same call serves a first load and an incremental one.
+    Sizes are read from the stored tables.
 
     A play with a NULL required value fails the fact write, so no play is
     appended; with ``quarantine_plays`` such plays go to ``play_quarantine``
     instead and the others load.
     """
-    wh.create_all(LOAD_ORDER)
     before = {t: wh.count(t) for t in LOAD_ORDER}
     wh.append("users", _build_users(staging_events, wh.read("users"), one_row_per_user))
     wh.append("songs", new_songs(staging_songs, wh.read("songs")))

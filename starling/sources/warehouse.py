@@ -27,6 +27,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.specs = dict(ALL_TABLES if specs is None else specs)
         self._versions: dict[str, tuple[int, str]] | None = None
+        self._known: set[str] = set()
 
     # -- locations -----------------------------------------------------------
     def _versions_path(self) -> str:
@@ -36,6 +37,8 @@ class Warehouse:
         """Latest (version, folder) per replaced table, read once per instance."""
         if self._versions is None:
             self._versions = {}
+            if not self._path_exists(self._versions_path()):
+                return self._versions
             try:
                 rows = (
                     self.spark.read.schema("table string, version long, folder string")
@@ -55,12 +58,20 @@ class Warehouse:
         return f"{self.root}/{entry[1]}" if entry else f"{self.root}/{name}"
 
     # -- DDL -----------------------------------------------------------------
+    def _path_exists(self, path: str) -> bool:
+        """Whether ``path`` exists, from file-system metadata (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf).exists(p)
+
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.location(name)).schema
+        if name in self._known:
             return True
-        except AnalysisException:
-            return False
+        found = self._path_exists(self.location(name))
+        if found:
+            self._known.add(name)
+        return found
 
     def create(self, name: str) -> None:
         """Create table ``name`` empty if it does not exist yet."""
@@ -69,6 +80,7 @@ class Warehouse:
             self.spark.createDataFrame([], spec.schema).write.mode("append").parquet(
                 self.location(name)
             )
+            self._known.add(name)
 
     def create_all(self, names=None) -> None:
         for name in names or self.specs:
@@ -76,7 +88,11 @@ class Warehouse:
 
     # -- reads and writes ----------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        """The table's rows; a table not created yet reads as empty when its
+        spec is known."""
         spec = self.specs.get(name)
+        if spec is not None and not self.exists(name):
+            return self.spark.createDataFrame([], spec.schema)
         reader = self.spark.read
         if spec is not None:
             reader = reader.schema(spec.schema)
@@ -87,6 +103,7 @@ class Warehouse:
         spec = self.specs.get(name)
         out = conform(df, spec) if spec is not None else df
         out.write.mode("append").parquet(self.location(name))
+        self._known.add(name)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the table's contents, written as a new snapshot folder.
@@ -104,13 +121,14 @@ class Warehouse:
         )
         record.coalesce(1).write.mode("append").json(self._versions_path())
         self._version_log()[name] = (version, folder)
+        self._known.add(name)
 
     def _next_version(self, name: str) -> int:
         entry = self._version_log().get(name)
         return (entry[0] if entry else 0) + 1
 
     def count(self, name: str) -> int:
-        return self.read(name).count()
+        return self.read(name).count() if self.exists(name) else 0
 
     def import_table(self, name: str, df: DataFrame) -> None:
         """Create table ``name`` from existing rows (for example a snapshot of
