@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.text import byte_length
+from starling.operators.joins import broadcast_if_small
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,8 +28,11 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` value is absent from the parent."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    """Child rows whose non-NULL ``column`` value is absent from the parent.
+
+    The parent's distinct keys are broadcast when their measured size is
+    small; otherwise both sides are shuffled on the key."""
+    keys = broadcast_if_small(parent.select(F.col(parent_column).alias(column)).distinct())
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
@@ -59,7 +63,7 @@ def flag_orphans(child: DataFrame, links: dict[str, tuple[DataFrame, str]]) -> D
     for i, (column, (parent, parent_column)) in enumerate(links.items()):
         flag = f"_has_{i}"
         keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn(flag, F.lit(True))
-        out = out.join(keys, column, "left")
+        out = out.join(broadcast_if_small(keys), column, "left")
         flags.append(F.col(column).isNotNull() & F.col(flag).isNull())
     orphan = reduce(lambda a, b: a | b, flags)
     return out.withColumn("orphan", orphan).drop(*[f"_has_{i}" for i in range(len(links))])

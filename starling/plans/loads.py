@@ -273,6 +273,42 @@ FROM (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time
       FROM listen_events WHERE ts IS NOT NULL)
 """
 
+INCREMENTAL_LOAD_STAR_SQL = """
+WITH ev AS (SELECT *, trunc(length) AS len FROM listen_events),
+latest AS (SELECT user_id, max(ts) AS ts FROM ev
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id),
+new_users AS (SELECT DISTINCT e.user_id, e.first_name, e.last_name, e.gender, e.level
+              FROM ev e JOIN latest m ON e.user_id = m.user_id AND e.ts = m.ts
+              WHERE e.user_id NOT IN (SELECT user_id FROM known_users)),
+new_songs AS (SELECT DISTINCT song_id, title, artist_id, year, CAST(trunc(duration) AS DOUBLE) AS duration
+              FROM song_catalog WHERE song_id IS NOT NULL
+                AND song_id NOT IN (SELECT song_id FROM known_songs)),
+new_artists AS (SELECT artist_id, artist_name AS name, artist_location AS location
+                FROM song_catalog WHERE artist_id IS NOT NULL
+                  AND artist_id NOT IN (SELECT artist_id FROM known_artists) GROUP BY 1, 2, 3),
+old_time AS (SELECT DISTINCT start_time FROM known_plays),
+new_time AS (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM ev
+             WHERE ts IS NOT NULL AND make_timestamp(ts * 1000) NOT IN (SELECT start_time FROM old_time)),
+songs AS (SELECT song_id, title, artist_id, duration FROM known_songs
+          UNION ALL SELECT song_id, title, artist_id, duration FROM new_songs),
+names AS (SELECT DISTINCT artist_id, name FROM (SELECT artist_id, name FROM known_artists
+          UNION ALL SELECT artist_id, name FROM new_artists)),
+plays AS (SELECT DISTINCT make_timestamp(e.ts * 1000) AS start_time, e.user_id, e.level,
+                 s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+          FROM ev e JOIN songs s ON e.song = s.title AND e.len = s.duration
+          JOIN names a ON a.artist_id = s.artist_id AND a.name = e.artist_name)
+SELECT 'users' AS table_name, (SELECT count(*) FROM new_users) AS rows_added,
+       (SELECT count(*) FROM known_users) + (SELECT count(*) FROM new_users) AS rows_after
+UNION ALL SELECT 'songs', (SELECT count(*) FROM new_songs),
+       (SELECT count(*) FROM known_songs) + (SELECT count(*) FROM new_songs)
+UNION ALL SELECT 'artists', (SELECT count(*) FROM new_artists),
+       (SELECT count(*) FROM known_artists) + (SELECT count(*) FROM new_artists)
+UNION ALL SELECT 'time', (SELECT count(*) FROM new_time),
+       (SELECT count(*) FROM old_time) + (SELECT count(*) FROM new_time)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM plays),
+       (SELECT count(*) FROM known_plays) + (SELECT count(*) FROM plays)
+"""
+
 # The fact rows a load appends against known plus newly loaded songs and
 # artists, without their ids (whose values are open).
 LOAD_SONGPLAYS_FACT_SQL = """

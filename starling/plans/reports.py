@@ -392,9 +392,10 @@ GROUP BY ALL HAVING count(*) >= 3
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
     """Users who confirmed a cancellation, when first, and their distinct plays before.
 
-    The plays are matched to churned users by an inner join (which adaptive
-    execution can split when one user holds many plays) and counted before
-    being attached back, so users without plays get 0.
+    The plays are matched to churned users by an inner join (the churned
+    users broadcast when their measured size is small; otherwise a shuffle
+    join that adaptive execution can split when one user holds many plays)
+    and counted before being attached back, so users without plays get 0.
     """
     log = _log(spark, root).where(signed_in())
     churn = (
@@ -404,7 +405,7 @@ def churned_users(spark: SparkSession, root: str) -> DataFrame:
     )
     plays = log.where(next_song()).distinct().select("user_id", F.col("ts").alias("play_ts"))
     before = (
-        plays.join(churn, "user_id")
+        plays.join(broadcast_if_small(churn), "user_id")
         .where(F.col("play_ts") < F.col("churn_ts"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("plays_before"))
@@ -483,6 +484,24 @@ def weekly_retention_by_registration_month(spark: SparkSession, root: str) -> Da
     return weekly.join(sizes, "cohort_month")
 
 
+WEEKLY_RETENTION_BY_REGISTRATION_MONTH_SQL = """
+WITH cohorts AS (
+  SELECT user_id, CAST(date_trunc('month', make_timestamp(min(reg) * 1000)) AS DATE) AS cohort_month
+  FROM (SELECT user_id, CAST(split_part(registration, '.', 1) AS BIGINT) AS reg FROM listen_events
+        WHERE user_id IS NOT NULL AND user_id <> '' AND registration IS NOT NULL)
+  GROUP BY user_id),
+plays AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start
+  FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
+    AND user_id IS NOT NULL AND user_id <> ''),
+active AS (SELECT c.cohort_month, p.week_start, c.user_id FROM cohorts c JOIN plays p USING (user_id))
+SELECT a.cohort_month, a.week_start, count(*) AS active_users, s.cohort_users
+FROM active a JOIN (SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM active GROUP BY 1) s
+  USING (cohort_month)
+GROUP BY a.cohort_month, a.week_start, s.cohort_users
+"""
+
+
 def match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: logged song plays, those the catalog resolves, and the share."""
     log = _log(spark, root).where(next_song() & F.col("ts").isNotNull())

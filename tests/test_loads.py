@@ -18,6 +18,11 @@ def test_first_load_sizes(spark, data_dir):
     assert_same(L.first_load_star(spark, root), root, L.FIRST_LOAD_STAR_SQL)
 
 
+def test_incremental_load_sizes(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert_same(L.incremental_load_star(spark, root), root, L.INCREMENTAL_LOAD_STAR_SQL)
+
+
 def test_fact_with_null_required_value_appends_nothing(spark, data_dir, tmp_root):
     # The odd tables hold matched plays with a NULL user id or time.
     root = f"{data_dir}/odd"

@@ -31,6 +31,7 @@ CASES = [
     (R.churned_users, R.CHURNED_USERS_SQL),
     (R.latest_event_per_user, R.LATEST_EVENT_PER_USER_SQL),
     (R.new_listeners_per_day, R.NEW_LISTENERS_PER_DAY_SQL),
+    (R.weekly_retention_by_registration_month, R.WEEKLY_RETENTION_BY_REGISTRATION_MONTH_SQL),
     (R.match_rate_by_day, R.MATCH_RATE_BY_DAY_SQL),
     (R.catalog_by_decade, R.CATALOG_BY_DECADE_SQL),
     (R.artists_with_several_names, R.ARTISTS_WITH_SEVERAL_NAMES_SQL),
