@@ -105,6 +105,37 @@ class Warehouse:
         out.write.mode("append").parquet(self.location(name))
         self._known.add(name)
 
+    def insert(self, name: str, df: DataFrame, columns: list[str] | None = None) -> None:
+        """Append ``df`` matched to ``columns`` (default: all table columns) by
+        position, as ``INSERT INTO t (columns) SELECT ...`` does; table columns
+        not listed are NULL."""
+        spec = self.specs[name]
+        target = columns or spec.columns
+        if len(target) != len(df.columns):
+            raise ValueError(f"{len(df.columns)} values for {len(target)} columns of {name}")
+        renamed = df.toDF(*target)
+        for c in spec.columns:
+            if c not in target:
+                renamed = renamed.withColumn(c, F.lit(None))
+        self.append(name, renamed)
+
+    def drop(self, name: str) -> None:
+        """Drop table ``name`` if present: it reads as absent from now on and a
+        later create or append starts it empty in a new folder. The earlier
+        folder is left in place (no data is deleted)."""
+        if not self.exists(name):
+            return
+        folder = f"{name}@{uuid.uuid4().hex[:12]}"
+        self._record_version(name, folder)
+        self._known.discard(name)
+
+    def reset(self, names=None) -> None:
+        """Drop every table (the fact first), then create them all empty."""
+        order = list(names or self.specs)
+        for name in reversed(order):
+            self.drop(name)
+        self.create_all(order)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the table's contents, written as a new snapshot folder.
 
@@ -115,13 +146,16 @@ class Warehouse:
         out = conform(df, spec) if spec is not None else df
         folder = f"{name}@{uuid.uuid4().hex[:12]}"
         out.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self._record_version(name, folder)
+        self._known.add(name)
+
+    def _record_version(self, name: str, folder: str) -> None:
         version = self._next_version(name)
         record = self.spark.createDataFrame(
             [(name, version, folder)], "table string, version long, folder string"
         )
         record.coalesce(1).write.mode("append").json(self._versions_path())
         self._version_log()[name] = (version, folder)
-        self._known.add(name)
 
     def _next_version(self, name: str) -> int:
         entry = self._version_log().get(name)

@@ -133,3 +133,19 @@ def test_not_in_null_rules(spark):
     assert sorted((r.k or "") for r in not_in(src, empty, "k").collect()) == ["", "a", "b"]
     assert not_in(src, with_null, "k").count() == 0
     assert [r.k for r in not_in(src, plain, "k").collect()] == ["b"]
+
+
+def test_insert_by_position_drop_and_reset(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root + "/wh")
+    rows = spark.createDataFrame([("u1", "paid"), ("u2", "free")], "a string, b string")
+    wh.insert("users", rows, ["user_id", "level"])
+    got = sorted((r.user_id, r.first_name, r.level) for r in wh.read("users").collect())
+    assert got == [("u1", None, "paid"), ("u2", None, "free")]
+    with pytest.raises(ValueError):
+        wh.insert("users", rows, ["user_id"])
+    wh.drop("users")
+    assert not wh.exists("users") and wh.read("users").count() == 0
+    wh.insert("users", rows, ["user_id", "level"])
+    wh.reset()
+    again = Warehouse(spark, tmp_root + "/wh")
+    assert all(again.exists(t) and again.count(t) == 0 for t in ("users", "songs", "songplays"))

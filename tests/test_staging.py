@@ -175,3 +175,31 @@ def test_late_lines(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     late = S.late_log_lines(spark, root).collect()
     assert late and all(r.days_late >= 1 and r.event_date < r.file_date for r in late)
+
+
+def test_full_run_from_landed_files(spark, tmp_root):
+    # Made-up landed files for the test: one song file, one log file with a
+    # play that matches it after truncation and a page view.
+    base = os.path.join(tmp_root, "landing")
+    os.makedirs(os.path.join(base, "song_data", "A", "B", "C"))
+    with open(os.path.join(base, "song_data", "A", "B", "C", "TRABC1.json"), "w") as f:
+        f.write('{"num_songs": 1, "artist_id": "AR1", "artist_latitude": null, "artist_longitude": null,'
+                ' "artist_location": "", "artist_name": "Ann", "song_id": "SO1", "title": "Alpha",'
+                ' "duration": 152.92036, "year": 0}')
+    os.makedirs(os.path.join(base, "log_data", "2018", "11"))
+    with open(os.path.join(base, "log_data", "2018", "11", "2018-11-11-events.json"), "w") as f:
+        f.write('{"artist": "Ann", "auth": "Logged In", "firstName": "A", "gender": "F", "itemInSession": 0,'
+                ' "lastName": "B", "length": 152.5, "level": "free", "location": "X, ST", "method": "PUT",'
+                ' "page": "NextSong", "registration": 1540919166796.0, "sessionId": 1, "song": "Alpha",'
+                ' "status": 200, "ts": 1541903636796, "userAgent": "UA", "userId": "7"}\n')
+        f.write('{"artist": null, "auth": "Logged In", "firstName": "A", "gender": "F", "itemInSession": 1,'
+                ' "lastName": "B", "length": null, "level": "paid", "location": "X, ST", "method": "GET",'
+                ' "page": "Home", "registration": 1540919166796.0, "sessionId": 1, "song": null,'
+                ' "status": 200, "ts": 1541903700000, "userAgent": "UA", "userId": "7"}\n')
+    staging_wh = Warehouse(spark, os.path.join(tmp_root, "staging"))
+    target = Warehouse(spark, os.path.join(tmp_root, "star"))
+    report = {r.table_name: r.rows_added for r in S.run_etl(spark, base, staging_wh, target)}
+    assert report == {"users": 1, "songs": 1, "artists": 1, "time": 2, "songplays": 1}
+    user = target.read("users").collect()[0]
+    assert (user.user_id, user.level) == ("7", "paid")
+    assert staging_wh.read("staging_events").where("registration = '1540919166796.0'").count() == 2
