@@ -168,10 +168,11 @@ def pagerank(
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
+    n, sinks = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = sinks / n
+    previous = None
     for i in range(1, max_iterations + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -188,7 +189,13 @@ def pagerank(
             )
         )
         new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.cache()
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.select("id", "has_out", "rank")
         if change < tolerance:
             break

@@ -42,11 +42,18 @@ def new_warehouse(spark: SparkSession, label: str, target: str | None = None) ->
     return Warehouse(spark, target or work_location(spark, label))
 
 
-def seeded_warehouse(spark: SparkSession, root: str, label: str, target: str | None = None) -> Warehouse:
-    """A warehouse holding the earlier load's tables (time rebuilt from its plays)."""
+def seeded_warehouse(
+    spark: SparkSession, root: str, label: str, target: str | None = None, tables=None
+) -> Warehouse:
+    """A warehouse holding the earlier load's tables (time rebuilt from its
+    plays), or only the named ``tables`` of it."""
     wh = new_warehouse(spark, label, target)
     known = earlier_load(spark, root)
-    star.seed_from_snapshot(wh, known["users"], known["songs"], known["artists"], known["songplays"])
+    if tables is None:
+        star.seed_from_snapshot(wh, known["users"], known["songs"], known["artists"], known["songplays"])
+    else:
+        for t in tables:
+            wh.import_table(t, star.time_from_plays(known["songplays"]) if t == "time" else known[t])
     return wh
 
 
@@ -103,33 +110,33 @@ def two_step_incremental_load(spark: SparkSession, root: str, cutoff_ms: int = 1
 
 
 # -- one builder at a time, against the earlier load's tables ----------------------------
-def _one_table(spark: SparkSession, root: str, label: str) -> tuple[Warehouse, DataFrame, DataFrame]:
-    wh = seeded_warehouse(spark, root, label)
+def _one_table(spark: SparkSession, root: str, label: str, tables) -> tuple[Warehouse, DataFrame, DataFrame]:
+    wh = seeded_warehouse(spark, root, label, tables=tables)
     events, songs = staged(spark, root)
     return wh, events, songs
 
 
 def load_users_dimension(spark: SparkSession, root: str) -> DataFrame:
     """New users' attributes at their latest event (ties kept), appended and returned."""
-    wh, events, _ = _one_table(spark, root, "users-load")
+    wh, events, _ = _one_table(spark, root, "users-load", ["users"])
     return star.append_users(wh, events)
 
 
 def load_users_one_row_per_user(spark: SparkSession, root: str) -> DataFrame:
     """As the users load, but exactly one row per new user, the same on every run."""
-    wh, events, _ = _one_table(spark, root, "users-load")
+    wh, events, _ = _one_table(spark, root, "users-load", ["users"])
     return star.append_users(wh, events, one_row=True)
 
 
 def load_songs_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct staged song records with new song ids, appended and returned."""
-    wh, _, songs = _one_table(spark, root, "songs-load")
+    wh, _, songs = _one_table(spark, root, "songs-load", ["songs"])
     return star.append_songs(wh, songs)
 
 
 def load_artists_dimension(spark: SparkSession, root: str) -> DataFrame:
     """One row per new (artist id, name, location), appended and returned."""
-    wh, _, songs = _one_table(spark, root, "artists-load")
+    wh, _, songs = _one_table(spark, root, "artists-load", ["artists"])
     return star.append_artists(wh, songs)
 
 
@@ -141,7 +148,7 @@ def load_time_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_new_dimensions(spark: SparkSession, root: str, label: str) -> tuple[Warehouse, DataFrame]:
-    wh, events, songs = _one_table(spark, root, label)
+    wh, events, songs = _one_table(spark, root, label, ["songs", "artists", "songplays"])
     wh.append("songs", star.new_songs(songs, wh.read("songs")))
     wh.append("artists", star.new_artists(songs, wh.read("artists")))
     return wh, events

@@ -304,10 +304,12 @@ def load_star(
     instead and the others load.
     """
     before = {t: wh.count(t) for t in LOAD_ORDER}
-    wh.append("users", _build_users(staging_events, wh.read("users"), one_row_per_user))
-    wh.append("songs", new_songs(staging_songs, wh.read("songs")))
-    wh.append("artists", new_artists(staging_songs, wh.read("artists")))
-    wh.append("time", new_times(staging_events, wh.read("time")))
+    added = {
+        "users": wh.append("users", _build_users(staging_events, wh.read("users"), one_row_per_user)),
+        "songs": wh.append("songs", new_songs(staging_songs, wh.read("songs"))),
+        "artists": wh.append("artists", new_artists(staging_songs, wh.read("artists"))),
+        "time": wh.append("time", new_times(staging_events, wh.read("time"))),
+    }
     fact = wh.read("songplays")
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
@@ -321,9 +323,8 @@ def load_star(
         wh.specs.setdefault("play_quarantine", SONGPLAYS)
         wh.append("play_quarantine", plays.where(bad))
         plays = plays.where(~bad)
-    wh.append("songplays", require_columns(plays, list(SONGPLAYS.required), "songplays"))
-    after = {t: wh.count(t) for t in LOAD_ORDER}
-    return [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
+    added["songplays"] = wh.append("songplays", require_columns(plays, list(SONGPLAYS.required), "songplays"))
+    return [LoadReport(t, added[t], before[t] + added[t]) for t in LOAD_ORDER]
 
 
 def _build_users(staging_events: DataFrame, users: DataFrame, one_row: bool) -> DataFrame:

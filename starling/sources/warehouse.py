@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starling.sources.tables import ALL_TABLES, TableSpec, conform
@@ -98,12 +98,16 @@ class Warehouse:
             reader = reader.schema(spec.schema)
         return reader.parquet(self.location(name))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, matched to the table's columns by name and cast to its types."""
+    def append(self, name: str, df: DataFrame) -> int:
+        """Append rows, matched to the table's columns by name and cast to its
+        types. Returns the number of rows written, observed during the write
+        itself (no second pass)."""
         spec = self.specs.get(name)
         out = conform(df, spec) if spec is not None else df
-        out.write.mode("append").parquet(self.location(name))
+        seen = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
+        out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.location(name))
         self._known.add(name)
+        return int(seen.get.get("rows", 0))
 
     def insert(self, name: str, df: DataFrame, columns: list[str] | None = None) -> None:
         """Append ``df`` matched to ``columns`` (default: all table columns) by
@@ -164,7 +168,7 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
-    def import_table(self, name: str, df: DataFrame) -> None:
+    def import_table(self, name: str, df: DataFrame) -> int:
         """Create table ``name`` from existing rows (for example a snapshot of
         another warehouse); appends if the table is already there."""
-        self.append(name, df)
+        return self.append(name, df)
