@@ -614,3 +614,82 @@ WHERE song_id NOT IN (SELECT song_id FROM known_songs)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# == play matching quality ================================================================
+MATCH_REASONS = ("matched", "case_or_blanks", "length_differs", "artist_name_differs", "unknown_title")
+
+
+def play_match_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each logged song play (repeats included) with why the catalog does or
+    does not resolve it, the first that holds of:
+
+    * matched: artist name, title and whole-second length equal a catalog row;
+    * case_or_blanks: equal after lower-casing and trimming names and titles;
+    * length_differs: the artist and title exist, at other whole-second lengths;
+    * artist_name_differs: the title exists, under other artist names;
+    * unknown_title: no catalog row has the title.
+
+    Each test is a left join with a distinct key set of the catalog, broadcast
+    when its measured size is small.
+    """
+    plays = log.where(next_song() & F.col("ts").isNotNull())
+    cat = catalog.select(
+        "artist_name", "title", truncate_whole("duration", "bigint").alias("len")
+    ).where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+
+    def flag(keys: DataFrame, name: str) -> DataFrame:
+        return broadcast_if_small(keys.distinct().withColumn(name, F.lit(True)))
+
+    def fold(c: str) -> Column:
+        return F.lower(F.trim(F.col(c)))
+
+    p = plays.select(
+        "ts",
+        F.col("artist_name").alias("a"),
+        F.col("song").alias("t"),
+        truncate_whole("length", "bigint").alias("l"),
+    )
+    p = p.join(flag(cat.select(F.col("artist_name").alias("a"), F.col("title").alias("t"), F.col("len").alias("l")), "_exact"),
+               ["a", "t", "l"], "left")
+    p = p.withColumn("fa", fold("a")).withColumn("ft", fold("t")).join(
+        flag(cat.select(fold("artist_name").alias("fa"), fold("title").alias("ft"), F.col("len").alias("l")), "_folded"),
+        ["fa", "ft", "l"], "left")
+    p = p.join(flag(cat.select(F.col("artist_name").alias("a"), F.col("title").alias("t")), "_pair"), ["a", "t"], "left")
+    p = p.join(flag(cat.select(F.col("title").alias("t")), "_title"), ["t"], "left")
+    reason = (
+        F.when(F.col("_exact"), F.lit("matched"))
+        .when(F.col("_folded"), F.lit("case_or_blanks"))
+        .when(F.col("_pair"), F.lit("length_differs"))
+        .when(F.col("_title"), F.lit("artist_name_differs"))
+        .otherwise(F.lit("unknown_title"))
+    )
+    return p.select("ts", reason.alias("reason"))
+
+
+def unmatched_plays_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Logged song plays per match outcome, with their share of all plays, to
+    show how many plays the exact artist/title/length match loses and why."""
+    from starling.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    reasons = play_match_reasons(_log(spark, root), _catalog(spark, root))
+    counted = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("plays")).checkpoint(eager=True)
+    total = counted.agg(F.sum("plays")).first()[0] or 0
+    return counted.select("reason", "plays", (F.col("plays") / F.lit(total)).cast("double").alias("share"))
+
+
+UNMATCHED_PLAYS_BY_REASON_SQL = """
+WITH p AS (SELECT artist_name AS a, song AS t, CAST(trunc(length) AS BIGINT) AS l FROM listen_events
+           WHERE page = 'NextSong' AND ts IS NOT NULL),
+c AS (SELECT artist_name, title, CAST(trunc(duration) AS BIGINT) AS len FROM song_catalog
+      WHERE artist_name IS NOT NULL AND title IS NOT NULL),
+r AS (SELECT CASE
+        WHEN EXISTS (SELECT 1 FROM c WHERE c.artist_name = p.a AND c.title = p.t AND c.len = p.l) THEN 'matched'
+        WHEN EXISTS (SELECT 1 FROM c WHERE lower(trim(c.artist_name)) = lower(trim(p.a))
+                     AND lower(trim(c.title)) = lower(trim(p.t)) AND c.len = p.l) THEN 'case_or_blanks'
+        WHEN EXISTS (SELECT 1 FROM c WHERE c.artist_name = p.a AND c.title = p.t) THEN 'length_differs'
+        WHEN EXISTS (SELECT 1 FROM c WHERE c.title = p.t) THEN 'artist_name_differs'
+        ELSE 'unknown_title' END AS reason FROM p)
+SELECT reason, count(*) AS plays, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY reason
+"""

@@ -37,6 +37,7 @@ CASES = [
     (R.artists_with_several_names, R.ARTISTS_WITH_SEVERAL_NAMES_SQL),
     (R.conflicting_song_records, R.CONFLICTING_SONG_RECORDS_SQL),
     (R.new_song_ids, R.NEW_SONG_IDS_SQL),
+    (R.unmatched_plays_by_reason, R.UNMATCHED_PLAYS_BY_REASON_SQL),
 ]
 
 
