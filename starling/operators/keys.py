@@ -69,9 +69,9 @@ def with_dense_ids(
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    counts = dict(
-        ordered.groupBy(F.spark_partition_id().alias("p")).count().rdd.map(tuple).collect()
-    )
+    counts = {
+        r["p"]: r["count"] for r in ordered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    }
     num_parts = ordered.rdd.getNumPartitions()
     offsets, running = [], 0
     for p in range(num_parts):
