@@ -16,12 +16,19 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listen_events")
 
 
-def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: estimated distinct signed-in listeners (HyperLogLog++,
-    relative standard deviation ``rsd``) and exact plays, exact repeats once."""
+def approx_daily_listeners(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Per UTC day: estimated distinct signed-in listeners and exact plays,
+    exact repeats once.
+
+    The estimate is a HyperLogLog sketch of 2^``lg_k`` buckets (a few
+    kilobytes per day; relative standard error about 0.8% at the default).
+    Small days are counted exactly: the sketch keeps individual hashes until
+    it fills, so a day with a handful of listeners is not off by a collision.
+    Sketches are mergeable, so per-partition partial aggregation applies.
+    """
     plays = _log(spark, root).where(next_song() & F.col("ts").isNotNull()).distinct()
     return plays.groupBy(epoch_ms_to_date("ts").alias("day")).agg(
-        F.approx_count_distinct(F.when(F.col("user_id") != "", F.col("user_id")), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("user_id") != "", F.col("user_id")), lg_k))
         .cast("double")
         .alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
