@@ -109,12 +109,18 @@ WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM known_ar
 
 
 def required_nulls(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = []
+    """NULL counts of required columns: one aggregation per table, unpivoted
+    to one row per column; all tables run as one query."""
+    frames = []
     for name, spec in AUDITED.items():
         exprs = Q.null_counts(tables[name], list(spec.required))
-        got = tables[name].agg(*[e.alias(c) for c, e in exprs.items()]).first().asDict()
-        rows += [(name, c, got[c]) for c in spec.required]
-    return spark.createDataFrame(rows, "table_name string, column_name string, null_rows bigint")
+        agg = tables[name].agg(*[e.alias(c) for c, e in exprs.items()])
+        frames.append(
+            agg.unpivot([], list(spec.required), "column_name", "null_rows").select(
+                F.lit(name).alias("table_name"), "column_name", F.col("null_rows").cast("bigint")
+            )
+        )
+    return _union(frames)
 
 
 def audit_required_values(spark: SparkSession, root: str) -> DataFrame:
@@ -135,14 +141,22 @@ UNION ALL SELECT 'known_plays', 'artist_id', count(*) FILTER (WHERE artist_id IS
 
 
 def overlong_values(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = []
+    """Counts of values over their byte width: one aggregation per table,
+    unpivoted to one row per column; all tables run as one query."""
+    frames = []
     for name, spec in AUDITED.items():
         exprs = Q.overlong_counts(tables[name], spec.widths)
-        got = tables[name].agg(*[e.alias(c) for c, e in exprs.items()]).first().asDict()
-        rows += [(name, c, w, got[c]) for c, w in spec.widths.items()]
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, width int, overlong_rows bigint"
-    )
+        agg = tables[name].agg(*[e.alias(c) for c, e in exprs.items()])
+        widths = F.create_map(*[x for c, w in spec.widths.items() for x in (F.lit(c), F.lit(w))])
+        frames.append(
+            agg.unpivot([], list(spec.widths), "column_name", "overlong_rows").select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                widths[F.col("column_name")].cast("int").alias("width"),
+                F.col("overlong_rows").cast("bigint"),
+            )
+        )
+    return _union(frames)
 
 
 def audit_string_widths(spark: SparkSession, root: str) -> DataFrame:
@@ -167,26 +181,30 @@ AUDIT_STRING_WIDTHS_SQL = _width_sql()
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Fourteen violation counts: per table repeated keys, rows missing a
     required value and rows with an overlong value; for the fact also orphan
-    rows and repeated (start_time, user_id) pairs."""
-    rows = []
+    rows and repeated (start_time, user_id) pairs. Built as one query of
+    one-row aggregations."""
+
+    def row(table: str, check: str, counted: DataFrame) -> DataFrame:
+        return counted.select(
+            F.lit(table).alias("table_name"), F.lit(check).alias("check"), F.col("v").cast("bigint").alias("violations")
+        )
+
+    frames = []
     for name, spec in AUDITED.items():
         df = tables[name]
-        counts = df.agg(
-            F.count_if(Q.any_null(list(spec.required))).alias("null_required"),
-            F.count_if(Q.any_overlong(spec.widths)).alias("overlong"),
-        ).first()
-        dup = Q.repeated_keys(df, list(spec.key)).count()
-        rows += [
-            (name, "duplicate_key", dup),
-            (name, "null_required", counts["null_required"]),
-            (name, "overlong", counts["overlong"]),
+        frames += [
+            row(name, "duplicate_key", Q.repeated_keys(df, list(spec.key)).agg(F.count(F.lit(1)).alias("v"))),
+            row(name, "null_required", df.agg(F.count_if(Q.any_null(list(spec.required))).alias("v"))),
+            row(name, "overlong", df.agg(F.count_if(Q.any_overlong(spec.widths)).alias("v"))),
         ]
     plays = tables["known_plays"]
     links = {c: (tables[p], pc) for c, (p, pc) in FACT_LINKS.items()}
-    orphan_rows = Q.flag_orphans(plays, links).where(F.col("orphan")).count()
-    dup_plays = Q.repeated_keys(plays, ["start_time", "user_id"]).count()
-    rows += [("known_plays", "orphan", orphan_rows), ("known_plays", "duplicate_play", dup_plays)]
-    return spark.createDataFrame(rows, "table_name string, check string, violations bigint")
+    frames += [
+        row("known_plays", "orphan", Q.flag_orphans(plays, links).agg(F.count_if(F.col("orphan")).alias("v"))),
+        row("known_plays", "duplicate_play",
+            Q.repeated_keys(plays, ["start_time", "user_id"]).agg(F.count(F.lit(1)).alias("v"))),
+    ]
+    return _union(frames)
 
 
 def star_quality_report(spark: SparkSession, root: str) -> DataFrame:

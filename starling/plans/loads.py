@@ -65,18 +65,23 @@ def sizes(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 # -- full runs -----------------------------------------------------------------------
-def run_first_load(spark: SparkSession, staging_root: str, target: str) -> Warehouse:
-    """Stage the log and songs of ``staging_root`` and load them into empty tables at ``target``."""
+def run_first_load(spark: SparkSession, staging_root: str, target: str) -> list:
+    """Stage the log and songs of ``staging_root`` and load them into empty
+    tables at ``target``; returns the load report."""
     wh = Warehouse(spark, target)
     events, songs = staged(spark, staging_root)
-    star.load_star(wh, events, songs)
-    return wh
+    return star.load_star(wh, events, songs)
+
+
+def _sizes_of(spark: SparkSession, reports: list) -> DataFrame:
+    return star.report_frame(spark, reports, columns=("table_name", "rows_after")).withColumnRenamed(
+        "rows_after", "row_count"
+    )
 
 
 def first_load_star(spark: SparkSession, root: str) -> DataFrame:
     """Full first run into empty tables; one row per table with its size."""
-    wh = run_first_load(spark, root, work_location(spark, "first-load"))
-    return sizes(spark, wh)
+    return _sizes_of(spark, run_first_load(spark, root, work_location(spark, "first-load")))
 
 
 def run_incremental_load(spark: SparkSession, staging_root: str, target: Warehouse) -> list:
@@ -105,8 +110,7 @@ def two_step_incremental_load(spark: SparkSession, root: str, cutoff_ms: int = 1
     first = events.where(F.col("ts") < F.lit(cutoff_ms))
     rest = events.where(F.col("ts").isNull() | (F.col("ts") >= F.lit(cutoff_ms)))
     star.load_star(wh, first, songs)
-    star.load_star(wh, rest, songs)
-    return sizes(spark, wh)
+    return _sizes_of(spark, star.load_star(wh, rest, songs))
 
 
 # -- one builder at a time, against the earlier load's tables ----------------------------
