@@ -182,11 +182,8 @@ def dense_play_ids(spark: SparkSession, root: str) -> DataFrame:
 def load_songplays_exact_length(spark: SparkSession, root: str, places: int = 5) -> DataFrame:
     """First-load play fact matching lengths at five decimal places (truncated)."""
     events, songs = staged(spark, root, places)
-    wh = new_warehouse(spark, "exact-length")
-    song_rows = star.new_songs(songs, wh.read("songs"))
-    artist_rows = star.new_artists(songs, wh.read("artists"))
-    plays = star.resolve_plays(events, song_rows, artist_rows)
-    return star.with_play_ids(plays, wh.read("songplays"))
+    plays = star.resolve_plays(events, star.new_songs(songs, None), star.new_artists(songs, None))
+    return star.with_sparse_ids(plays, "songplay_id", 1)
 
 
 # -- the flagship report ----------------------------------------------------------------
@@ -196,11 +193,7 @@ def top_listeners_after_load(spark: SparkSession, root: str, k: int = 10) -> Dat
     from starling.plans.reports import top_listener_pairs
 
     events, songs = staged(spark, root)
-    empty = spark.createDataFrame([], star.SONGS.schema)
-    no_artists = spark.createDataFrame([], star.ARTISTS.schema)
-    song_rows = star.new_songs(songs, empty)
-    artist_rows = star.new_artists(songs, no_artists)
-    plays = star.resolve_plays(events, song_rows, artist_rows)
+    plays = star.resolve_plays(events, star.new_songs(songs, None), star.new_artists(songs, None))
     return top_listener_pairs(plays, k)
 
 

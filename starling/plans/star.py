@@ -76,7 +76,12 @@ def stage_songs(songs: DataFrame, places: int = 0) -> DataFrame:
 
 
 # -- dimension builders ---------------------------------------------------------
-def new_users(staging_events: DataFrame, users: DataFrame) -> DataFrame:
+def _lacking(rows: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
+    """Rows whose key the target lacks (SQL ``NOT IN``); no target = empty target."""
+    return rows if target is None else not_in(rows, target, key)
+
+
+def new_users(staging_events: DataFrame, users: DataFrame | None) -> DataFrame:
     """Each new user's attributes at their latest logged event, ties kept.
 
     Any page counts. Rows with a NULL user id or NULL ``ts`` never qualify;
@@ -85,10 +90,10 @@ def new_users(staging_events: DataFrame, users: DataFrame) -> DataFrame:
     """
     latest = latest_rows(staging_events, ["user_id"], "ts")
     candidates = latest.select(USERS.columns).distinct()
-    return not_in(candidates, users, "user_id")
+    return _lacking(candidates, users, "user_id")
 
 
-def new_users_one_row(staging_events: DataFrame, users: DataFrame) -> DataFrame:
+def new_users_one_row(staging_events: DataFrame, users: DataFrame | None) -> DataFrame:
     """As :func:`new_users`, but exactly one row per user: the greatest of the
     tied rows by (level, first_name, last_name, gender), so reruns agree."""
     rows = new_users(staging_events, users)
@@ -96,7 +101,7 @@ def new_users_one_row(staging_events: DataFrame, users: DataFrame) -> DataFrame:
     return one_row_per_key(rows, ["user_id"], order)
 
 
-def new_songs(staging_songs: DataFrame, songs: DataFrame) -> DataFrame:
+def new_songs(staging_songs: DataFrame, songs: DataFrame | None) -> DataFrame:
     """Distinct song records whose song id the songs dimension lacks.
 
     A song id repeats when its records differ in title, artist, year or
@@ -105,16 +110,16 @@ def new_songs(staging_songs: DataFrame, songs: DataFrame) -> DataFrame:
     src = staging_songs.where(F.col("song_id").isNotNull()).select(
         "song_id", "title", "artist_id", "year", F.col("duration").cast("double").alias("duration")
     )
-    return not_in(src, songs, "song_id").distinct()
+    return _lacking(src, songs, "song_id").distinct()
 
 
-def new_artists(staging_songs: DataFrame, artists: DataFrame) -> DataFrame:
+def new_artists(staging_songs: DataFrame, artists: DataFrame | None) -> DataFrame:
     """One row per new (artist id, name, location) with the largest coordinates.
 
     Latitude and longitude are separate maxima and may come from different
     rows; NULLs are skipped. An id repeats under several names or locations.
     """
-    src = not_in(staging_songs.where(F.col("artist_id").isNotNull()), artists, "artist_id")
+    src = _lacking(staging_songs.where(F.col("artist_id").isNotNull()), artists, "artist_id")
     return src.groupBy("artist_id", "artist_name", "artist_location").agg(
         F.max(F.col("artist_latitude").cast("double")).alias("latitude"),
         F.max(F.col("artist_longitude").cast("double")).alias("longitude"),
@@ -133,14 +138,14 @@ def time_rows(instants: DataFrame, column: str = "start_time") -> DataFrame:
     return instants.select(F.col(column).alias("start_time"), *[c.alias(n) for n, c in parts.items()])
 
 
-def new_times(staging_events: DataFrame, time: DataFrame) -> DataFrame:
+def new_times(staging_events: DataFrame, time: DataFrame | None) -> DataFrame:
     """One calendar row per distinct event instant the time dimension lacks."""
     instants = (
         staging_events.where(F.col("ts").isNotNull())
         .select(epoch_ms_to_timestamp("ts").alias("start_time"))
         .distinct()
     )
-    return time_rows(not_in(instants, time, "start_time"))
+    return time_rows(_lacking(instants, time, "start_time"))
 
 
 def time_from_plays(plays: DataFrame) -> DataFrame:
@@ -234,25 +239,25 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def append_users(wh: Warehouse, staging_events: DataFrame, one_row: bool = False) -> DataFrame:
     build = new_users_one_row if one_row else new_users
-    rows = _materialize(build(staging_events, wh.read("users")))
+    rows = _materialize(build(staging_events, wh.read("users") if wh.exists("users") else None))
     wh.append("users", rows)
     return rows
 
 
 def append_songs(wh: Warehouse, staging_songs: DataFrame) -> DataFrame:
-    rows = _materialize(new_songs(staging_songs, wh.read("songs")))
+    rows = _materialize(new_songs(staging_songs, wh.read("songs") if wh.exists("songs") else None))
     wh.append("songs", rows)
     return rows
 
 
 def append_artists(wh: Warehouse, staging_songs: DataFrame) -> DataFrame:
-    rows = _materialize(new_artists(staging_songs, wh.read("artists")))
+    rows = _materialize(new_artists(staging_songs, wh.read("artists") if wh.exists("artists") else None))
     wh.append("artists", rows)
     return rows
 
 
 def append_times(wh: Warehouse, staging_events: DataFrame) -> DataFrame:
-    rows = _materialize(new_times(staging_events, wh.read("time")))
+    rows = _materialize(new_times(staging_events, wh.read("time") if wh.exists("time") else None))
     wh.append("time", rows)
     return rows
 
@@ -304,11 +309,15 @@ def load_star(
     instead and the others load.
     """
     before = {t: wh.count(t) for t in LOAD_ORDER}
+
+    def held(name: str) -> DataFrame | None:
+        return wh.read(name) if wh.exists(name) else None
+
     added = {
-        "users": wh.append("users", _build_users(staging_events, wh.read("users"), one_row_per_user)),
-        "songs": wh.append("songs", new_songs(staging_songs, wh.read("songs"))),
-        "artists": wh.append("artists", new_artists(staging_songs, wh.read("artists"))),
-        "time": wh.append("time", new_times(staging_events, wh.read("time"))),
+        "users": wh.append("users", _build_users(staging_events, held("users"), one_row_per_user)),
+        "songs": wh.append("songs", new_songs(staging_songs, held("songs"))),
+        "artists": wh.append("artists", new_artists(staging_songs, held("artists"))),
+        "time": wh.append("time", new_times(staging_events, held("time"))),
     }
     fact = wh.read("songplays")
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
@@ -327,7 +336,7 @@ def load_star(
     return [LoadReport(t, added[t], before[t] + added[t]) for t in LOAD_ORDER]
 
 
-def _build_users(staging_events: DataFrame, users: DataFrame, one_row: bool) -> DataFrame:
+def _build_users(staging_events: DataFrame, users: DataFrame | None, one_row: bool) -> DataFrame:
     return new_users_one_row(staging_events, users) if one_row else new_users(staging_events, users)
 
 
@@ -383,4 +392,5 @@ __all__ = [
     "time_from_plays",
     "with_dense_play_ids",
     "with_play_ids",
+    "with_sparse_ids",
 ]
