@@ -70,12 +70,18 @@ def upsert_user_levels(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- layouts ---------------------------------------------------------------------------------
-def write_plays_by_month(plays: DataFrame, path: str) -> None:
-    """Write the fact into year=/month= folders of its start time."""
+def write_plays_by_month(plays: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the fact into year=/month= folders of its start time.
+
+    Rows are range-partitioned on (year, month, start_time): a month spreads
+    over as many tasks as its size needs, and each task writes to one or two
+    month folders, so folders get few files and no task holds a whole month.
+    """
+    n = partitions or int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         plays.withColumn("year", F.year("start_time").cast("int"))
         .withColumn("month", F.month("start_time").cast("int"))
-        .repartition("year", "month")
+        .repartitionByRange(n, "year", "month", "start_time")
         .write.mode("errorifexists")
         .partitionBy("year", "month")
         .parquet(path)
