@@ -89,11 +89,23 @@ SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(ts) AS first_ts,
 # -- sessions -------------------------------------------------------------------------------------
 def inactivity_sessions(log: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """Sessions rebuilt from event times: per signed-in user, a new session
-    starts after ``idle_ms`` or more without events. Exact repeats count once."""
-    rows = log.distinct().where(signed_in() & F.col("ts").isNotNull()).select("user_id", "ts")
-    numbered = number_sessions(rows, "user_id", "ts", idle_ms)
+    starts after ``idle_ms`` or more without events. Exact repeats count once.
+
+    The log is first reduced to one row per (user, instant) with the number of
+    distinct events there, and that compact table is checkpointed, so the
+    sessionization's several passes read it instead of the whole log.
+    """
+    checkpoint_dir(log.sparkSession)
+    compact = (
+        log.where(signed_in() & F.col("ts").isNotNull())
+        .distinct()
+        .groupBy("user_id", "ts")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    numbered = number_sessions(compact, "user_id", "ts", idle_ms)
     return numbered.groupBy("user_id", "session_no").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events")
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("events")
     )
 
 
