@@ -193,18 +193,25 @@ def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFram
     ).distinct()
 
 
-def require_columns(df: DataFrame, columns: list[str], table: str) -> DataFrame:
-    """Fail the job on the first row with a NULL in any of ``columns``.
-
-    The check runs inside the write's tasks, so a violating batch aborts the
-    job before it commits and nothing is appended.
-    """
-    bad = F.lit(False)
-    for c in columns:
-        bad = bad | F.col(c).isNull()
-    msg = f"NULL in a required column of {table} ({', '.join(columns)})"
-    first = columns[0]
-    return df.withColumn(first, F.when(bad, F.raise_error(F.lit(msg))).otherwise(F.col(first)))
+def enforce_spec(df: DataFrame, spec) -> DataFrame:
+    """Fail the write on a row breaking the table's declared constraints: a
+    NULL in a required column or a string over its UTF-8 byte width. The
+    check runs in the write's own tasks, so the job aborts before committing
+    and nothing is appended."""
+    from starling.functions.text import byte_length
+
+    checks = [(F.col(c).isNull(), f"NULL in required column {spec.name}.{c}") for c in spec.required]
+    checks += [
+        (F.coalesce(byte_length(c) > F.lit(w), F.lit(False)), f"value over {w} bytes in {spec.name}.{c}")
+        for c, w in spec.widths.items()
+    ]
+    if not checks:
+        return df
+    first = df.columns[0]
+    guarded = F.when(checks[0][0], F.raise_error(F.lit(checks[0][1])))
+    for cond, msg in checks[1:]:
+        guarded = guarded.when(cond, F.raise_error(F.lit(msg)))
+    return df.withColumn(first, guarded.otherwise(F.col(first)))
 
 
 def with_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:
@@ -240,25 +247,25 @@ def _materialize(df: DataFrame) -> DataFrame:
 def append_users(wh: Warehouse, staging_events: DataFrame, one_row: bool = False) -> DataFrame:
     build = new_users_one_row if one_row else new_users
     rows = _materialize(build(staging_events, wh.read("users") if wh.exists("users") else None))
-    wh.append("users", rows)
+    wh.append("users", enforce_spec(rows, USERS))
     return rows
 
 
 def append_songs(wh: Warehouse, staging_songs: DataFrame) -> DataFrame:
     rows = _materialize(new_songs(staging_songs, wh.read("songs") if wh.exists("songs") else None))
-    wh.append("songs", rows)
+    wh.append("songs", enforce_spec(rows, SONGS))
     return rows
 
 
 def append_artists(wh: Warehouse, staging_songs: DataFrame) -> DataFrame:
     rows = _materialize(new_artists(staging_songs, wh.read("artists") if wh.exists("artists") else None))
-    wh.append("artists", rows)
+    wh.append("artists", enforce_spec(rows, ARTISTS))
     return rows
 
 
 def append_times(wh: Warehouse, staging_events: DataFrame) -> DataFrame:
     rows = _materialize(new_times(staging_events, wh.read("time") if wh.exists("time") else None))
-    wh.append("time", rows)
+    wh.append("time", enforce_spec(rows, TIME))
     return rows
 
 
@@ -279,7 +286,7 @@ def append_plays(
         plays = new_plays_only(plays, fact)
     ided = with_dense_play_ids(plays, fact) if dense_ids else with_play_ids(plays, fact)
     rows = _materialize(ided)
-    wh.append("songplays", require_columns(rows, list(SONGPLAYS.required), "songplays"))
+    wh.append("songplays", enforce_spec(rows, SONGPLAYS))
     return rows
 
 
@@ -314,10 +321,10 @@ def load_star(
         return wh.read(name) if wh.exists(name) else None
 
     added = {
-        "users": wh.append("users", _build_users(staging_events, held("users"), one_row_per_user)),
-        "songs": wh.append("songs", new_songs(staging_songs, held("songs"))),
-        "artists": wh.append("artists", new_artists(staging_songs, held("artists"))),
-        "time": wh.append("time", new_times(staging_events, held("time"))),
+        "users": wh.append("users", enforce_spec(_build_users(staging_events, held("users"), one_row_per_user), USERS)),
+        "songs": wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS)),
+        "artists": wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS)),
+        "time": wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME)),
     }
     fact = wh.read("songplays")
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
@@ -332,7 +339,7 @@ def load_star(
         wh.specs.setdefault("play_quarantine", SONGPLAYS)
         wh.append("play_quarantine", plays.where(bad))
         plays = plays.where(~bad)
-    added["songplays"] = wh.append("songplays", require_columns(plays, list(SONGPLAYS.required), "songplays"))
+    added["songplays"] = wh.append("songplays", enforce_spec(plays, SONGPLAYS))
     return [LoadReport(t, added[t], before[t] + added[t]) for t in LOAD_ORDER]
 
 
@@ -377,6 +384,7 @@ __all__ = [
     "append_songs",
     "append_times",
     "append_users",
+    "enforce_spec",
     "load_star",
     "new_artists",
     "new_plays_only",

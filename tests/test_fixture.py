@@ -149,3 +149,14 @@ def test_insert_by_position_drop_and_reset(spark, tmp_root):
     wh.reset()
     again = Warehouse(spark, tmp_root + "/wh")
     assert all(again.exists(t) and again.count(t) == 0 for t in ("users", "songs", "songplays"))
+
+
+def test_overlong_value_fails_the_write(spark, tmp_root):
+    # A made-up song whose title is over the declared 1024-byte width ('Ø' is two bytes).
+    songs = star.stage_songs(
+        spark.createDataFrame([("SO9", "Ø" * 600, "AR9", "Zed", "", None, None, 100.0, 0, 1)], SONG_COLS)
+    )
+    wh = Warehouse(spark, tmp_root + "/wh")
+    with pytest.raises(Exception, match="over 1024 bytes in songs.title"):
+        wh.append("songs", star.enforce_spec(star.new_songs(songs, None), star.SONGS))
+    assert wh.count("songs") == 0
