@@ -196,22 +196,23 @@ def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFram
 def enforce_spec(df: DataFrame, spec) -> DataFrame:
     """Fail the write on a row breaking the table's declared constraints: a
     NULL in a required column or a string over its UTF-8 byte width. The
-    check runs in the write's own tasks, so the job aborts before committing
-    and nothing is appended."""
+    check is one condition evaluated in the write's own tasks, so the job
+    aborts before committing and nothing is appended."""
     from starling.functions.text import byte_length
 
-    checks = [(F.col(c).isNull(), f"NULL in required column {spec.name}.{c}") for c in spec.required]
-    checks += [
-        (F.coalesce(byte_length(c) > F.lit(w), F.lit(False)), f"value over {w} bytes in {spec.name}.{c}")
-        for c, w in spec.widths.items()
-    ]
-    if not checks:
+    conds = [F.col(c).isNull() for c in spec.required]
+    conds += [F.coalesce(byte_length(c) > F.lit(w), F.lit(False)) for c, w in spec.widths.items()]
+    if not conds:
         return df
+    bad = conds[0]
+    for c in conds[1:]:
+        bad = bad | c
+    msg = (
+        f"constraint violated in {spec.name}: NULL in a required column ({', '.join(spec.required)}) "
+        f"or a value over its byte width ({', '.join(f'{c} {w}' for c, w in spec.widths.items())})"
+    )
     first = df.columns[0]
-    guarded = F.when(checks[0][0], F.raise_error(F.lit(checks[0][1])))
-    for cond, msg in checks[1:]:
-        guarded = guarded.when(cond, F.raise_error(F.lit(msg)))
-    return df.withColumn(first, guarded.otherwise(F.col(first)))
+    return df.withColumn(first, F.when(bad, F.raise_error(F.lit(msg))).otherwise(F.col(first)))
 
 
 def with_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:

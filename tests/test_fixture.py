@@ -157,6 +157,6 @@ def test_overlong_value_fails_the_write(spark, tmp_root):
         spark.createDataFrame([("SO9", "Ø" * 600, "AR9", "Zed", "", None, None, 100.0, 0, 1)], SONG_COLS)
     )
     wh = Warehouse(spark, tmp_root + "/wh")
-    with pytest.raises(Exception, match="over 1024 bytes in songs.title"):
+    with pytest.raises(Exception, match="constraint violated in songs"):
         wh.append("songs", star.enforce_spec(star.new_songs(songs, None), star.SONGS))
     assert wh.count("songs") == 0

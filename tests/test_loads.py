@@ -28,7 +28,7 @@ def test_fact_with_null_required_value_appends_nothing(spark, data_dir, tmp_root
     root = f"{data_dir}/odd"
     wh = Warehouse(spark, tmp_root + "/wh")
     events, songs = L.staged(spark, root)
-    with pytest.raises(Exception, match="NULL in required column"):
+    with pytest.raises(Exception, match="constraint violated in songplays"):
         star.load_star(wh, events, songs)
     assert wh.count("songplays") == 0
     assert wh.count("users") > 0
