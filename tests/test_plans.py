@@ -35,7 +35,30 @@ JOBS = [
 ]
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-UNPARTITIONED_WINDOW = re.compile(r"Window \[.*\], \[\], \[")
+WINDOW_LINE = re.compile(r"Window (\[.*)$")
+
+
+def _bracket_groups(text: str) -> int:
+    """Number of top-level [...] groups in ``text``."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def unpartitioned_window(plan: str) -> bool:
+    """A window node printed with only its expressions and ordering, i.e.
+    without partition keys (Spark prints [exprs], [partition], [order])."""
+    for line in plan.splitlines():
+        m = WINDOW_LINE.search(line)
+        if m and _bracket_groups(m.group(1)) < 3:
+            return True
+    return False
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -45,7 +68,7 @@ def test_plan_has_no_unscalable_operator(spark, sf001, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for name in BANNED:
         assert name not in plan, name
-    assert not UNPARTITIONED_WINDOW.search(plan), "window over one partition"
+    assert not unpartitioned_window(plan), "window over one partition"
 
 
 def test_the_window_check_sees_an_unpartitioned_window(spark):
@@ -54,4 +77,4 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     df.collect()
-    assert UNPARTITIONED_WINDOW.search(df._jdf.queryExecution().executedPlan().toString())
+    assert unpartitioned_window(df._jdf.queryExecution().executedPlan().toString())
