@@ -59,24 +59,23 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    """Make this package importable by a local session's Python workers.
 
-    Pandas functions run in executor-side Python processes, which import this
-    package. Where it is not installed on the executors, a zip of it is
-    written to the shared checkpoint folder and added to the session once.
+    Pandas functions run in Python worker processes, which import this
+    package. On a cluster it is installed on the executors (or passed with
+    ``--py-files``); a local session, whose workers may start in another
+    folder, gets a zip of it written to its checkpoint folder, once.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     folder = checkpoint_dir(spark)
     local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="starling-pkg-")
     path = os.path.join(local, f"starling-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(path, "w") as zf:
         for d, _, files in os.walk(pkg):
