@@ -321,12 +321,10 @@ def load_star(
     def held(name: str) -> DataFrame | None:
         return wh.read(name) if wh.exists(name) else None
 
-    added = {
-        "users": wh.append("users", enforce_spec(_build_users(staging_events, held("users"), one_row_per_user), USERS)),
-        "songs": wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS)),
-        "artists": wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS)),
-        "time": wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME)),
-    }
+    wh.append("users", enforce_spec(_build_users(staging_events, held("users"), one_row_per_user), USERS))
+    wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS))
+    wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS))
+    wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME))
     fact = wh.read("songplays")
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
@@ -340,8 +338,9 @@ def load_star(
         wh.specs.setdefault("play_quarantine", SONGPLAYS)
         wh.append("play_quarantine", plays.where(bad))
         plays = plays.where(~bad)
-    added["songplays"] = wh.append("songplays", enforce_spec(plays, SONGPLAYS))
-    return [LoadReport(t, added[t], before[t] + added[t]) for t in LOAD_ORDER]
+    wh.append("songplays", enforce_spec(plays, SONGPLAYS))
+    after = {t: wh.count(t) for t in LOAD_ORDER}
+    return [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
 
 
 def _build_users(staging_events: DataFrame, users: DataFrame | None, one_row: bool) -> DataFrame:
