@@ -17,13 +17,13 @@ Conventions shared by the reports:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.numeric import truncate_whole
 from starling.operators.joins import broadcast_if_small
 from starling.functions.text import listener_state, platform_of
-from starling.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, month_start, week_start
+from starling.functions.time import epoch_ms_to_date, month_start, week_start
 from starling.sources.tables import read_table
 
 def signed_in() -> Column:
