@@ -113,6 +113,19 @@ def two_step_incremental_load(spark: SparkSession, root: str, cutoff_ms: int = 1
     return _sizes_of(spark, star.load_star(wh, rest, songs))
 
 
+def load_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """The load log of the two-slice load: one row per table and load, with
+    the rows each load added and the table's size after it, in load order."""
+    events, songs = staged(spark, root)
+    wh = new_warehouse(spark, "audited-load")
+    cutoff = 1610668800000
+    star.load_star(wh, events.where(F.col("ts") < F.lit(cutoff)), songs)
+    star.load_star(wh, events.where(F.col("ts").isNull() | (F.col("ts") >= F.lit(cutoff))), songs)
+    return wh.read("load_log").select(
+        "load_id", "loaded_at", "step", "table_name", "rows_added", "rows_after"
+    ).orderBy("loaded_at", "load_id", "step")
+
+
 # -- one builder at a time, against the earlier load's tables ----------------------------
 def _one_table(spark: SparkSession, root: str, label: str, tables) -> tuple[Warehouse, DataFrame, DataFrame]:
     wh = seeded_warehouse(spark, root, label, tables=tables)

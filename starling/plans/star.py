@@ -340,7 +340,25 @@ def load_star(
         plays = plays.where(~bad)
     wh.append("songplays", enforce_spec(plays, SONGPLAYS))
     after = {t: wh.count(t) for t in LOAD_ORDER}
-    return [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
+    reports = [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
+    record_load(wh, reports)
+    return reports
+
+
+def record_load(wh: Warehouse, reports: list[LoadReport]) -> None:
+    """Append one row per table of a finished load to the warehouse's
+    ``load_log``: a load id, the time it was recorded (UTC), and the rows
+    added and held after, so operators can see what each load did."""
+    import datetime as dt
+    import uuid
+
+    load_id = uuid.uuid4().hex[:12]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(load_id, now, i + 1, r.table_name, r.rows_added, r.rows_after) for i, r in enumerate(reports)]
+    frame = wh.spark.createDataFrame(
+        rows, "load_id string, loaded_at timestamp_ntz, step int, table_name string, rows_added bigint, rows_after bigint"
+    )
+    wh.append("load_log", frame.coalesce(1))
 
 
 def _build_users(staging_events: DataFrame, users: DataFrame | None, one_row: bool) -> DataFrame:
@@ -386,6 +404,7 @@ __all__ = [
     "append_users",
     "enforce_spec",
     "load_star",
+    "record_load",
     "new_artists",
     "new_plays_only",
     "new_songs",

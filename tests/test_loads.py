@@ -119,3 +119,15 @@ def test_exact_length_plays_are_a_subset(spark, data_dir):
     assert exact.count() > 0
     assert exact.exceptAll(whole).count() == 0
     assert exact.count() < whole.count()
+
+
+def test_load_log_records_each_load(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    log = L.load_audit_trail(spark, root).collect()
+    assert len(log) == 10 and len({r.load_id for r in log}) == 2
+    final = {r.table_name: r.rows_after for r in log[5:]}
+    sizes = dict(L.two_step_incremental_load(spark, root).collect())
+    assert final == sizes
+    for t in ("users", "songs", "artists", "time", "songplays"):
+        added = sum(r.rows_added for r in log if r.table_name == t)
+        assert added == final[t]
