@@ -170,3 +170,11 @@ WHERE user_id NOT IN (SELECT user_id FROM ranked)
 UNION ALL
 SELECT user_id, first_name, last_name, gender, level FROM ranked WHERE r = 1
 """
+
+
+def preview_warehouse(wh, rows: int = 5) -> DataFrame:
+    """Up to ``rows`` rows of each of the warehouse's staging and star tables
+    that exist, as JSON objects: a quick check that a load filled them."""
+    from starling.sources.tables import ALL_TABLES
+
+    return preview({name: wh.read(name) for name in ALL_TABLES if wh.exists(name)}, rows)

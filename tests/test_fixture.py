@@ -160,3 +160,12 @@ def test_overlong_value_fails_the_write(spark, tmp_root):
     with pytest.raises(Exception, match="constraint violated in songs"):
         wh.append("songs", star.enforce_spec(star.new_songs(songs, None), star.SONGS))
     assert wh.count("songs") == 0
+
+
+def test_preview_of_a_loaded_warehouse(loaded):
+    from starling.plans.maintenance import preview_warehouse
+
+    shown = {}
+    for r in preview_warehouse(loaded[0]).collect():
+        shown[r.table_name] = shown.get(r.table_name, 0) + 1
+    assert shown == {"users": 5, "songs": 4, "artists": 3, "time": 5, "songplays": 3}
