@@ -203,3 +203,20 @@ def test_full_run_from_landed_files(spark, tmp_root):
     user = target.read("users").collect()[0]
     assert (user.user_id, user.level) == ("7", "paid")
     assert staging_wh.read("staging_events").where("registration = '1540919166796.0'").count() == 2
+
+
+def test_full_run_rejects_a_bad_line_and_stages_nothing(spark, tmp_root):
+    # Made-up landed files for the test: one good log line and one truncated line.
+    base = os.path.join(tmp_root, "landing")
+    os.makedirs(os.path.join(base, "song_data", "A", "B", "C"))
+    with open(os.path.join(base, "song_data", "A", "B", "C", "TRABC1.json"), "w") as f:
+        f.write('{"song_id": "SO1", "title": "Alpha", "artist_id": "AR1", "artist_name": "Ann", "duration": 1.5}')
+    os.makedirs(os.path.join(base, "log_data", "2018", "11"))
+    with open(os.path.join(base, "log_data", "2018", "11", "2018-11-11-events.json"), "w") as f:
+        f.write('{"userId": "7", "ts": 1541903636796, "page": "Home"}\n{"userId": "8", "ts": 15\n')
+    staging_wh = Warehouse(spark, os.path.join(tmp_root, "staging"))
+    target = Warehouse(spark, os.path.join(tmp_root, "star"))
+    with pytest.raises(js.StagingRejected):
+        S.run_etl(spark, base, staging_wh, target)
+    assert staging_wh.count("staging_events") == 0
+    assert not target.exists("songplays")
