@@ -220,3 +220,28 @@ def test_full_run_rejects_a_bad_line_and_stages_nothing(spark, tmp_root):
         S.run_etl(spark, base, staging_wh, target)
     assert staging_wh.count("staging_events") == 0
     assert not target.exists("songplays")
+
+
+def test_landed_load_sets_bad_lines_and_keyless_plays_aside(spark, tmp_root):
+    # Made-up landed files for the test: a good play, a play whose user id key
+    # is mis-cased (so its user id is NULL), and a truncated line.
+    base = os.path.join(tmp_root, "landing")
+    os.makedirs(os.path.join(base, "song_data", "A", "B", "C"))
+    with open(os.path.join(base, "song_data", "A", "B", "C", "TRABC1.json"), "w") as f:
+        f.write('{"num_songs": 1, "artist_id": "AR1", "artist_name": "Ann", "artist_location": "",'
+                ' "song_id": "SO1", "title": "Alpha", "duration": 152.92036, "year": 0}')
+    os.makedirs(os.path.join(base, "log_data", "2018", "11"))
+    play = ('{"artist": "Ann", "level": "free", "page": "NextSong", "song": "Alpha", "length": 152.1,'
+            ' "sessionId": 1, "ts": %d, %s}\n')
+    with open(os.path.join(base, "log_data", "2018", "11", "2018-11-11-events.json"), "w") as f:
+        f.write(play % (1541903636796, '"userId": "7"'))
+        f.write(play % (1541903636900, '"UserId": "8"'))
+        f.write('{"artist": "Ann", "ts": 15\n')
+    staging_wh = Warehouse(spark, os.path.join(tmp_root, "staging"))
+    target = Warehouse(spark, os.path.join(tmp_root, "star"))
+    got = {r.table_name: r.rows_added for r in S.load_from_landing(spark, base, staging_wh, target).collect()}
+    assert got["staging_events"] == 2 and got["log_quarantine"] == 1
+    assert got["staging_songs"] == 1 and got["song_quarantine"] == 0
+    assert got["songplays"] == 1
+    assert target.read("play_quarantine").count() == 1
+    assert [r.user_id for r in target.read("songplays").collect()] == ["7"]
