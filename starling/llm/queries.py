@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import byte_bpe, quality_net, repetition, token_counts
+from starling.llm import byte_bpe, fingerprints, mixing, quality_net, repetition, token_counts
 from starling.session import work_location
 
 
@@ -36,3 +36,13 @@ def byte_net_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, by a network trained on the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return quality_net.score_documents(docs, quality_net.fit(docs, spark.read.parquet(f"{root}/labels.parquet")))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, compared."""
+    return fingerprints.compare_with_edits(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document a mix of the sources by weight takes."""
+    return mixing.words_taken(spark.read.parquet(f"{root}/documents.parquet"))
