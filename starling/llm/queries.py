@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import byte_bpe, fingerprints, mixing, quality_net, repetition, token_counts
+from starling.llm import byte_bpe, fingerprints, jaccard_groups, mixing, quality_net, repetition, sharding, token_counts
 from starling.session import work_location
 
 
@@ -46,3 +46,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document a mix of the sources by weight takes."""
     return mixing.words_taken(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in sixteen shards of nearly equal bytes."""
+    return sharding.assign_shards(spark.read.parquet(f"{root}/documents.parquet"), 16)
+
+
+def near_duplicate_links(spark: SparkSession, root: str) -> DataFrame:
+    """The class of linked near-duplicates that every document belongs to."""
+    return jaccard_groups.link_documents(spark.read.parquet(f"{root}/documents.parquet"))
