@@ -101,6 +101,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have the smallest ``doc_id`` of their component,
+    with all their columns. Rows that share an id stay or go together, and those
+    without an id stay."""
+    found = link_documents(docs)
+    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar documents of ``sets``."""
     tokens = sets.select("node", "n", F.explode("sample").alias("token"))

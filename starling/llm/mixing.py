@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.llm.columns import WORD, kept_table, position
+from starling.llm.columns import WORD, kept_table, position, spare_name
 
 #: Words in a block.
 BLOCK = 256
@@ -147,3 +147,15 @@ def words_taken(docs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(mixed.sources), "number").select(
         "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it does, with all
+    their columns. A document that is taken in part counts if half of it or more
+    is; rows that share an id are taken equally often."""
+    copies = F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies")
+    taken = words_taken(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(copies).filter("copies > 0")
+    name = spare_name(docs, "copy")
+    taken = taken.select("mixed_id", F.sequence(F.lit(1), F.col("copies")).alias("copies"))
+    columns = [docs[c] for c in docs.columns]
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).select(*columns, F.explode(taken["copies"]).alias(name)).drop(name)

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import byte_bpe, fingerprints, jaccard_groups, mixing, quality_net, repetition, sharding, token_counts
+from starling.llm import byte_bpe, fingerprints, jaccard_groups, main_text, mixing, quality_net, repetition, sharding, token_counts
 from starling.session import work_location
 
 
@@ -56,3 +56,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, root: str) -> DataFrame:
     """The class of linked near-duplicates that every document belongs to."""
     return jaccard_groups.link_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_pages(spark.read.parquet(f"{root}/pages.parquet"))
