@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import byte_bpe, fingerprints, jaccard_groups, main_text, mixing, quality_net, repetition, sharding, token_counts
+from starling.llm import byte_bpe, fingerprints, jaccard_groups, licenses, main_text, mixing, quality_net, repetition, sharding, token_counts
 from starling.session import work_location
 
 
@@ -61,3 +61,8 @@ def near_duplicate_links(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_pages(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.scan_documents(spark.read.parquet(f"{root}/documents.parquet"))
