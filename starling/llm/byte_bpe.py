@@ -27,7 +27,7 @@ from starling.session import ship_package
 #: The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct chunks of text that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Python counts these as white space, the split pattern does not.
 _ODD = "\x1c\x1d\x1e\x1f"
 
@@ -140,8 +140,8 @@ def encoded(text: Column, ranks: str, split: str = SPLIT) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _loaded(content, split)
         for texts in batches:
-            rows = [row for part in in_parts(texts) for row in coder.encode(part)]
-            yield pd.DataFrame(rows, columns=_ENCODED.names)
+            for part in in_parts(texts):
+                yield pd.DataFrame(list(coder.encode(part)), columns=_ENCODED.names)
 
     ship_package(SparkSession.active())
     return encode.asNondeterministic()(text)

@@ -53,7 +53,7 @@ def position(bounds: Column, value: Column, size: int) -> Column:
     )
 
 
-def in_parts(texts: Iterable[str | None], characters: int = 4_000_000) -> Iterator[list[str]]:
+def in_parts(texts: Iterable[str | None], characters: int = 1_000_000) -> Iterator[list[str]]:
     """All texts in order, in lists of about ``characters``; null as empty."""
     part, size = [], 0
     for text in texts:

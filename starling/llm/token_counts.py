@@ -26,7 +26,7 @@ from starling.session import ship_package
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 #: Distinct chunks of text whose count a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 class JsonCounter:
