@@ -2,9 +2,9 @@
 
 A period is stored by its start (``valid_from``) and closed by the next
 period's start (``valid_to``); the open period has ``valid_to`` NULL. Merging
-new events into a stored history treats each stored period start as an event
-with that value, so a late event that falls inside an older period splits it
-correctly, and merging the same events twice changes nothing.
+new events rebuilds the periods of the users they touch from the stored log, so
+late events split older periods correctly, events may arrive in any order, and
+merging the same ones twice changes nothing.
 """
 
 from __future__ import annotations
@@ -35,17 +35,13 @@ def level_periods(rows: DataFrame, key: str = "user_id", value: str = "level", a
     return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_level_history(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge (user_id, ts, level) events into a stored level history.
+def merge_level_history(history: DataFrame, events: DataFrame, log: DataFrame) -> DataFrame:
+    """Merge new (user_id, ts, level) ``events`` into a stored level history.
 
-    The open period closes where a later event changes the level; events
-    repeating the current level extend it. Only the history rows of users that
-    have new events are rebuilt; the others pass through unchanged.
+    ``log`` holds all events so far, the new ones included. Users without new
+    events keep their rows; those of the others are built again from the log,
+    since periods alone do not tell when a level was last confirmed.
     """
     touched = events.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     kept = history.join(touched, "user_id", "left_anti")
-    redo = history.join(touched, "user_id", "left_semi").select(
-        "user_id", F.col("valid_from").alias("ts"), "level"
-    )
-    rows = redo.unionByName(events.select("user_id", "ts", "level"))
-    return kept.unionByName(level_periods(rows))
+    return kept.unionByName(level_periods(log.join(touched, "user_id", "left_semi")))

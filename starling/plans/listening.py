@@ -42,12 +42,16 @@ def level_changes(spark: SparkSession, root: str) -> DataFrame:
     return level_change_rows(_log(spark, root))
 
 
-def user_level_history(spark: SparkSession, root: str) -> DataFrame:
-    """Periods of unchanged level per signed-in user, merged into a stored
-    history table (empty at first) and read back from it."""
-    log = _log(spark, root).where(signed_in())
+def user_level_history(spark: SparkSession, root: str, recent_days: int = 7) -> DataFrame:
+    """Periods of unchanged level per signed-in user, from a stored history
+    table: the log up to its last ``recent_days`` is merged first, then the rest."""
+    log = _log(spark, root).where(signed_in() & F.col("ts").isNotNull())
     wh = Warehouse(spark, work_location(spark, "level-history"), specs={})
-    wh.replace("user_level_history", merge_level_history(empty_history(spark), log))
+    last = log.agg(F.max("ts")).first()[0] or 0
+    recent = F.col("ts") > last - recent_days * 86_400_000
+    earlier = log.where(~recent)
+    wh.replace("user_level_history", merge_level_history(empty_history(spark), earlier, earlier))
+    wh.replace("user_level_history", merge_level_history(wh.read("user_level_history"), log.where(recent), log))
     return wh.read("user_level_history")
 
 
@@ -210,8 +214,8 @@ def pagerank(
         previous = new
         ranks = new.select("id", "has_out", "rank")
         if change < tolerance:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
 
 
 def song_transition_pagerank(spark: SparkSession, root: str) -> DataFrame:

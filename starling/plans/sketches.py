@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.time import epoch_ms_to_date
-from starling.operators.sketches import frequent_items
 from starling.plans.reports import next_song
 from starling.sources.tables import read_table
 
@@ -51,16 +50,27 @@ def approx_session_length_percentiles(spark: SparkSession, root: str, accuracy:
     )
 
 
-def approx_top_songs(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+def frequent_items(df: DataFrame, item: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """``item`` and ``estimate`` of everything that makes up at least ``share`` of
+    the rows, in one pass with ``tracked`` counters.
+
+    An estimate is never below the true count and above it by at most 1.34 /
+    ``tracked`` of all rows.
+    """
+    most = int(1 / share) + 100
+    found = df.agg(F.expr(f"approx_top_k({item}, {most}, {tracked})").alias("top"), F.count(item).alias("n"))
+    top = found.select("n", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= share * F.col("n")).select(F.col("t.item").alias("item"), F.col("t.count").alias("estimate"))
+
+
+def approx_top_songs(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Songs (artist, title) with at least ``share`` of all plays, found in one
-    pass with bounded memory; ``plays`` is a lower bound within ``error`` of all
-    plays of the true count."""
+    pass with bounded memory; ``plays`` is a close upper bound of the true count."""
     plays = _log(spark, root).where(
         next_song() & F.col("artist_name").isNotNull() & F.col("song").isNotNull()
     )
     keyed = plays.select(F.to_json(F.array("artist_name", "song")).alias("item"))
-    items, _ = frequent_items(keyed, "item", share, error)
     parts = F.from_json("item", "array<string>")
-    return items.select(
+    return frequent_items(keyed, "item", share).select(
         parts[0].alias("artist_name"), parts[1].alias("song"), F.col("estimate").alias("plays")
     )

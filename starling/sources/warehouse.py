@@ -93,17 +93,35 @@ class Warehouse:
         spec = self.specs.get(name)
         if spec is not None and not self.exists(name):
             return self.spark.createDataFrame([], spec.schema)
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", "true")  # one folder an append
         if spec is not None:
             reader = reader.schema(spec.schema)
         return reader.parquet(self.location(name))
 
+    def publish(self, name: str, df: DataFrame, part: str) -> bool:
+        """Add ``df`` to table ``name`` as its folder ``part``, all of it or nothing.
+
+        The rows are written to a hidden folder that readers skip, which is then
+        renamed. A job stopped at any point leaves nothing visible, and a part
+        that is there already is complete and stays (the result is then False).
+        """
+        folder = self.location(name)
+        if self._path_exists(f"{folder}/{part}"):
+            return False
+        hidden = f"{folder}/.{part}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(hidden)
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path
+        if not path(hidden).getFileSystem(sc._jsc.hadoopConfiguration()).rename(path(hidden), path(f"{folder}/{part}")):
+            raise RuntimeError(f"cannot publish {folder}/{part}")
+        self._known.add(name)
+        return True
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matched to the table's columns by name and cast to its types."""
         spec = self.specs.get(name)
         out = conform(df, spec) if spec is not None else df
-        out.write.mode("append").parquet(self.location(name))
-        self._known.add(name)
+        self.publish(name, out, f"load-{uuid.uuid4().hex[:12]}")
 
     def insert(self, name: str, df: DataFrame, columns: list[str] | None = None) -> None:
         """Append ``df`` matched to ``columns`` (default: all table columns) by

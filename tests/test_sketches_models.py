@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from starling.operators.sketches import frequent_items
 from starling.plans import models as M
 from starling.plans import reports as R
 from starling.plans import sketches as K
@@ -53,17 +52,16 @@ def test_top_songs_bounds(spark, root):
         if n < 0.009 * total:
             assert song not in got
     for song, est in got.items():
-        assert exact[song] - 0.001 * total <= est <= exact[song]
+        assert exact[song] <= est <= exact[song] + 0.001 * total
 
 
 def test_heavy_hitters_on_a_skewed_column(spark):
     # Made-up items for the test: one item holds a third of the rows.
     rows = [("hot",)] * 3000 + [(f"i{i % 2500}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "item string").repartition(7)
-    items, total = frequent_items(df, "item", 0.01, 0.001)
-    got = {r.item: r.estimate for r in items.collect()}
-    assert total == 9000 and "hot" in got and 3000 - 9 <= got["hot"] <= 3000
-    assert all(k == "hot" or got[k] >= 0.009 * total for k in got)
+    got = {r.item: r.estimate for r in K.frequent_items(df, "item", 0.01, tracked=1000).collect()}
+    assert 3000 <= got["hot"] <= 3012
+    assert all(k == "hot" or n >= 0.01 * 9000 for k, n in got.items())
 
 
 def test_churn_scores_and_labels(spark, root):

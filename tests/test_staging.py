@@ -113,7 +113,23 @@ def test_all_or_nothing_rejects_and_appends_nothing(spark, data_dir, tmp_root):
     with pytest.raises(js.StagingRejected):
         S.stage_lines_or_fail(wh, spark.read.parquet(f"{root}/log_lines.parquet"))
     assert wh.count("staging_events") == 0
-    assert S.stage_log_lines(spark, root).count() == 0
+    with pytest.raises(js.StagingRejected):
+        S.stage_log_lines(spark, root)
+
+
+def test_odd_records_do_not_disturb_others(spark):
+    # Made-up log lines for the test: half a surrogate pair, deep nesting, long fractions, a nested value.
+    lines = [
+        '{"artist": "\\ud800"}',
+        '{"artist": ' + "[" * 100000 + "]" * 100000 + "}",
+        '{"length": 152.99999999999, "artist": [1, 2.50, "x"]}',
+        '{"length": -0.99999999999999999999}',
+        '{"length": 1.5299999999999e2}',
+    ]
+    frame = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_path string, line_no int, line string")
+    rows = js.parse_log_lines(frame).orderBy("line_no").collect()
+    assert [r.reason is None for r in rows] == [False, False, True, True, True]
+    assert [r.length for r in rows[2:]] == [152, 0, 152] and rows[2].artist_name == '[1,2.50,"x"]'
 
 
 def test_all_or_nothing_accepts_clean_lines(spark, tmp_root):
