@@ -2,16 +2,16 @@
 
 Documents are sets of five-word shingles, and two are linked when their Jaccard
 similarity is 0.8 or more. Similar documents are put into groups, and a matrix
-records which groups hold which shingles. A document asks the matrix for groups
-that hold some of its rarer shingles, and a group is opened for it only if the
+records which groups hold which shingles. A document looks up its rarer shingles
+there, and a group is opened for it only if it holds enough of them and the
 group's union of shingles covers enough of the document. Inside opened groups
 similarities are exact.
 
 The matrix holds the ``SAMPLE`` shingles of each document with the smallest
-hashes. Similar documents share at least 80 % of their shingles, so they would
-be missed only if less than ``NEEDED`` of a document's sampled ones were among
-the common ones, which happens less than once in 10 ** 11 pairs at the threshold.
-Documents with up to ``SAMPLE`` shingles are compared by all of them.
+hashes. If a document has ``n`` shingles, those of it and a similar one together
+hold at most ``n / 4`` that are not common, so of its sampled ones all but that
+many are sampled in the other too. For long documents that says nothing, but less
+than ``NEEDED`` are common in fewer than one of 10 ** 11 pairs at the threshold.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from starling.session import ship_package
 
 #: Linked documents share at least this percentage of their joint shingles.
 PERCENT = 80
-SAMPLE, NEEDED = 64, 24
-#: Sampled shingles by which a document may ask instead of by its rarest ones:
-#: all of them miss a similar document less than once in 10 ** 11.
-RANDOM = 16
+SAMPLE, NEEDED = 128, 69
+#: Shingles that a document must find in a group before it is opened.
+HITS = 8
+#: Groupings by different smallest hashes, which connect large families of copies.
+HOMES = 4
 #: Documents in a group, and documents compared with a group in one task.
 GROUP, ASKING = 256, 4096
 
@@ -43,34 +44,45 @@ def shingle_set(text: Column) -> Column:
     return F.sort_array(F.array_distinct(shingle_hashes(F.translate(text, _UPPER, _UPPER.lower()))))
 
 
-def open_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-    """Links inside a group, and from asking documents into it.
+class OpenGroup:
+    """The shingle sets of a group's documents, to be compared exactly."""
 
-    Links that add nothing to who is connected are left out: a member is linked
-    to the first one of its cluster, an asking document once to each cluster.
-    """
-    ids, sets = members["node"].to_numpy(), list(members["shingles"])
-    sizes = np.array(list(map(len, sets)), np.int64)
-    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owners = shingles[order], owners[order]
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array(list(map(len, sets)), np.int64)
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], owners[order]
 
-    def alike(own: np.ndarray) -> np.ndarray:
-        begins, ends = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+    def alike(self, own: np.ndarray) -> np.ndarray:
+        """Positions of the members that are linked with the set ``own``."""
+        begins, ends = np.searchsorted(self.shingles, own, "left"), np.searchsorted(self.shingles, own, "right")
         held = ends - begins
         if 100 * np.count_nonzero(held) < PERCENT * own.size:  # the union covers too little
             return np.empty(0, np.int64)
         at = np.repeat(begins - (np.cumsum(held) - held), held) + np.arange(held.sum())
-        common = np.bincount(owners[at], minlength=len(sets))
-        return np.flatnonzero(100 * common >= PERCENT * (own.size + sizes - common))
+        common = np.bincount(self.owners[at], minlength=self.sizes.size)
+        return np.flatnonzero(100 * common >= PERCENT * (own.size + self.sizes - common))
 
-    cluster = np.arange(len(sets))
+
+def link_members(members: pd.DataFrame) -> pd.DataFrame:
+    """The clusters of linked documents in one group: each member (``a``) with
+    the first one of its cluster (``b``), which leads it."""
+    ids, sets = members["node"].to_numpy(), list(members["shingles"])
+    group, cluster = OpenGroup(sets), np.arange(len(sets))
     for own in sets:
-        met = np.unique(cluster[alike(own)])
+        met = np.unique(cluster[group.alike(own)])
         cluster[np.isin(cluster, met)] = met[0]
-    links = [(a, b) for a, b in zip(ids, ids[cluster]) if a != b]
-    for node, own in zip(asking["node"], asking["shingles"]):
-        links += [(node, ids[k]) for k in np.unique(cluster[alike(own)])]
+    return pd.DataFrame({"a": ids, "b": ids[cluster]})
+
+
+def link_asking(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+    """Links from asking documents into a group, one to each component in it."""
+    links = []
+    if len(members) and len(asking):
+        group, ids, known = OpenGroup(list(members["shingles"])), members["node"].to_numpy(), members["component"].to_numpy()
+        for node, own in zip(asking["node"], asking["shingles"]):
+            met = group.alike(own)
+            links += [(node, ids[k]) for k in met[np.unique(known[met], return_index=True)[1]]]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -119,43 +131,62 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
     )
-    sampled = F.least("n", F.lit(SAMPLE))
-    needed = F.when(F.col("n") <= SAMPLE, F.ceil(F.col("n") * PERCENT / 100)).otherwise(NEEDED)
-    # A similar document holds ``needed`` of the sample, so at least one of any
-    # others and one more. Shingles that no other document has count among these.
-    ask = (F.size("shared") - needed + 1).cast("int")
-    by_hash = F.slice(F.sort_array(F.transform("shared", lambda s: s["token"])), 1, RANDOM)
-    rarest = F.transform(F.slice("shared", F.lit(1), ask), lambda s: s["token"])
+    # Of the sampled shingles, similar documents share at least ``needed``. So of
+    # the ``ask`` rarest ones they share ``hits``, and common passages need not be
+    # looked up. Shingles that no other document has count among the others.
+    needed = F.least(F.ceil(F.col("n") * PERCENT / 100), F.greatest(F.lit(NEEDED), SAMPLE - F.floor(F.col("n") / 4)))
+    hits = F.least(F.lit(HITS), needed).cast("int")
+    ask = (F.size("shared") - needed + hits).cast("int")
     likely = shared.filter(F.size("shared") >= needed).select(
         "node",
         F.transform("shared", lambda s: s["token"]).alias("tokens"),
-        F.when((ask > RANDOM) & (sampled == SAMPLE), by_hash).otherwise(rarest).alias("ask"),
-        F.array_min(F.transform("shared", lambda s: s["token"])).alias("home"),
+        F.transform(F.slice("shared", F.lit(1), ask), lambda s: s["token"]).alias("ask"),
+        hits.alias("hits"),
+        F.array(*[F.array_min(F.transform("shared", lambda s: F.xxhash64(F.lit(k), s["token"]))) for k in range(HOMES)]).alias("homes"),
     )
     likely = kept_table(likely, "likely")
 
-    # Groups: documents with the same smallest shared shingle, split by size.
-    counts = likely.groupBy("home").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    placed = kept_table(
-        likely.join(counts, "home").withColumn("group", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))).drop("home", "parts"), "placed"
-    )
-    matrix = placed.select(F.explode("tokens").alias("token"), "group").groupBy("token").agg(F.collect_set("group").alias("groups"))
-    asked = placed.select("node", "group", F.explode("ask").alias("token")).join(matrix, "token")
-    # Each pair of groups is compared from one side.
-    asked = asked.select("node", F.filter("groups", lambda g: g < F.col("group")).alias("groups")).filter(F.size("groups") > 0)
-    asked = asked.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
-    asked = kept_table(asked, "asked").select("node", F.explode("groups").alias("group"))
+    # Groups: documents with the same smallest hash of a shared shingle, split by size.
+    homes = likely.select("node", F.posexplode("homes").alias("k", "home"))
+    counts = homes.groupBy("k", "home").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("node", "home"), F.ceil(F.col("members") / GROUP))
+    groups = kept_table(homes.join(counts, ["k", "home"]).select("node", "k", "members", F.xxhash64("k", "home", part).alias("group")), "groups")
 
     # A text is read again only for documents that may have a similar one.
-    nodes = placed.select("node", "group")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
-    full = kept_table(texts.select("node", "group", shingle_set(F.col("text")).alias("shingles")).filter(F.size("shingles") > 0), "shingles")
-
-    work = asked.groupBy("group").agg(F.ceil(F.count("*") / ASKING).alias("parts"))
-    sizes = nodes.groupBy("group").agg(F.count("*").alias("members")).join(work, "group", "left").filter("members > 1 or parts > 0")
-    sizes = sizes.select("group", F.coalesce("parts", F.lit(1)).alias("parts"))
-    members = full.join(sizes, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    asking = asked.join(full.select("node", "shingles"), "node").join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    keep = ["group", "part", "node", "shingles"]
-    left, right = (df.select(*keep).toDF(*keep).groupBy("group", "part") for df in (members, asking))
-    return left.cogroup(right).applyInPandas(open_group, "a long, b long")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(likely.select("node"), "node")
+    full = kept_table(texts.select("node", shingle_set(F.col("text")).alias("shingles")).filter(F.size("shingles") > 0), "shingles")
+
+    # A large family of copies fills many groups. Several groupings connect most of
+    # it, so that its documents need only ask for groups outside their component.
+    links = groups.filter("members > 1").join(full, "node").groupBy("group").applyInPandas(link_members, "a long, b long").filter("a != b")
+    links = kept_table(links.distinct(), "inside")
+    known = likely.join(components(links), "node", "left").join(groups.filter("k = 0").select("node", "group"), "node")
+    # A team has no links left to find inside it: it is a component or, for
+    # documents without any link yet, a group that has been compared.
+    known = known.withColumn("team", F.coalesce("component", "group")).withColumn("component", F.coalesce("component", "node"))
+    sizes = known.groupBy("team").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    return links.unionAll(_ask_groups(known.drop("group").join(sizes, "team"), full))
+
+
+def _ask_groups(known: DataFrame, full: DataFrame) -> DataFrame:
+    """Links between documents of different teams. A group that is asked holds
+    up to about ``GROUP`` documents of one team."""
+    placed = known.withColumn("group", F.xxhash64("team", F.pmod(F.xxhash64("node"), "parts")))
+    placed = kept_table(placed.select("node", "component", "team", "group", "tokens", "ask", "hits"), "placed")
+    entry = F.struct("team", "group")
+    matrix = placed.select(F.explode("tokens").alias("token"), entry.alias("entry")).groupBy("token").agg(F.collect_set("entry").alias("entries"))
+    asked = placed.select("node", "team", "hits", F.explode("ask").alias("token")).join(matrix, "token")
+    # Each pair of teams is compared from one side.
+    others = F.filter("entries", lambda e: e["team"] < F.col("team"))
+    found = asked.select("node", "hits", F.explode(others).alias("entry")).groupBy("node", "hits", "entry.group").count()
+    asked = kept_table(found.filter(F.col("count") >= F.col("hits")).select("node", "group"), "asked")
+
+    parts = asked.groupBy("group").agg(F.ceil(F.count("*") / ASKING).alias("parts"))
+    sets = full.select("node", "shingles")
+    members = placed.select("node", "group", "component").join(parts, "group").join(sets, "node")
+    members = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    asking = asked.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).join(sets, "node")
+    fields = ["group", "part", "node", "shingles"]
+    left = members.select(*fields, "component").toDF(*fields, "component").groupBy("group", "part")
+    right = asking.select(*fields).toDF(*fields).groupBy("group", "part")
+    return left.cogroup(right).applyInPandas(link_asking, "a long, b long")

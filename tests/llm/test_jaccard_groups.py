@@ -38,6 +38,13 @@ def test_components_equal_those_of_all_pairs(docs, monkeypatch):
     assert [r.component_id for r in rows] == _classes(texts)
 
 
+def test_a_text_inside_a_longer_one_is_linked_at_the_threshold(docs):
+    # 64 of 80 shingles: one text is sampled whole, the other is not.
+    texts = [" ".join(f"d{k}w{i}" for i in range(n)) for k in range(12) for n in (84, 68)]
+    found = jaccard_groups.link_documents(docs(texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(24)}
+
+
 def test_one_document_of_each_group_stays(docs):
     text = " ".join(f"w{k}" for k in range(30))
     table = docs([text, None, text.upper(), "other", None])
