@@ -1,6 +1,7 @@
 import random
 
 from starling.llm import licenses, main_text, quality_net
+from starling.llm.license_texts import FULL_TEXTS
 from starling.llm.page_blocks import labelled_pages
 
 
@@ -49,3 +50,22 @@ def test_notices_are_found_wherever_they_stand(docs):
     plain = [_prose(pick, 300), None, "", "rights reserved", "licensed under the GNU"]
     rows = licenses.scan_documents(docs([text for _, text in texts] + plain)).orderBy("doc_id").collect()
     assert [[m.name for m in r.licenses] for r in rows] == [[name] for name, _ in texts] + [[]] * len(plain)
+
+
+def test_usual_wordings_headers_and_full_texts_are_found(docs):
+    wordings = {
+        "This project is licensed under the MIT License - see the file": ["MIT"],
+        "It is licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License, or (at your option) any later version.": ["GPL-3.0"],
+        "distributed under the terms of the GNU GPL v2 or later": ["GPL-2.0"],
+        "available under the GNU Lesser General Public Licence, version 2.1": ["LGPL-2.1"],
+        "released under the AGPL": ["AGPL"],
+        "governed by a BSD-style license that can be found here": ["BSD"],
+        "text is available under the Creative Commons Attribution-ShareAlike License 4.0": ["CC-BY-SA-4.0"],
+        "under the MIT license and the Apache License (Version 2.0)": ["Apache-2.0", "MIT"],
+        "The GPL was written in 1989, and the MIT has a licence too.": [],
+    }
+    wordings |= {f"Some words first. {text} And some after.": [name] for name, text in FULL_TEXTS.items()}
+    rows = licenses.scan_documents(docs(list(wordings))).orderBy("doc_id").collect()
+    assert [[m.name for m in r.licenses] for r in rows] == list(wordings.values())
