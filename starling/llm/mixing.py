@@ -1,11 +1,10 @@
 """Mixing sources to target weights.
 
-The documents of each source are laid end to end in a shuffled order and cut
-into blocks of equally many words. A schedule of slots then says whose block
-comes next: slot i takes the point frac(i x golden ratio), which spreads evenly
-over 0 to 1, and the source in whose share of the cumulative weights it falls.
-A source's slots are ranked and take its blocks in turn, starting again at the
-first after the last. Any stretch of the schedule is thus close to the weights.
+The documents of each source are laid end to end in a shuffled order, and that
+text is repeated until it has the words that the source is to give. It is cut
+into turns of equally many words, only the last of which may be shorter. The
+turns of each source are then spread evenly over the whole mix, so that any
+stretch of it is close to the weights and every source gives exactly its words.
 Everything is DataFrame functions, so it runs inside the JVM.
 """
 
@@ -17,18 +16,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.llm.columns import WORD, kept_table, position, spare_name
+from starling.llm.columns import WORD, kept_table, spare_name
 
-#: Words in a block.
+#: Words in a turn.
 BLOCK = 256
 #: Weights that the sources take in turn, in code point order of their names.
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of those of all documents, and how often a
 #: source may be used up at most.
 SHARE, MOST = 1.5, 2
-#: Hash ranges that a source's shuffled documents are split over, and slots that
-#: are ranked together. Running sums go over these first, then inside them.
-PARTS, STRETCH = 4096, 65536
+#: Hash ranges that a source's shuffled documents are split over; running sums go
+#: over these first, then inside them. And turns that are laid out together.
+PARTS, STRETCH = 4096, 8192
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
@@ -53,8 +52,9 @@ def targets(sizes: list[int]) -> list[float]:
 @dataclass
 class Mix:
     """``rows``: each document's source number, size and place in its source's
-    shuffled text; ``schedule``: slots in order with source number and block;
-    ``sources``: number, name, words and target of each source."""
+    shuffled text; ``schedule``: source number and turn, and where in the mix, from
+    0 to 1, it comes; ``sources``: number, name, words and target of each source,
+    and the target in whole words."""
 
     rows: DataFrame
     schedule: DataFrame
@@ -67,7 +67,7 @@ def _before(df: DataFrame, keys: list[str], part: str, order: list[str], amount:
 
 
 def mix(docs: DataFrame) -> Mix:
-    """Lay out the documents and schedule blocks of their sources.
+    """Lay out the documents and schedule the turns of their sources.
 
     Documents without a source form one of their own, ordered last; a null or
     blank text has size 0 and is never taken. Repeated rows count each. Only
@@ -87,8 +87,8 @@ def mix(docs: DataFrame) -> Mix:
     goals = targets([row["size"] for row in found])
     spark = docs.sparkSession
     sources = spark.createDataFrame(
-        [(k, row["source"], row["size"], goal) for k, (row, goal) in enumerate(zip(found, goals))],
-        "number int, source string, source_size long, target double",
+        [(k, row["source"], row["size"], goal, round(goal)) for k, (row, goal) in enumerate(zip(found, goals))],
+        "number int, source string, source_size long, target double, due long",
     )
 
     known = F.broadcast(sources.select("number", F.col("source").alias("name")))
@@ -99,42 +99,31 @@ def mix(docs: DataFrame) -> Mix:
     inside = _before(rows, ["number"], "part", ["turn", "doc_id", "size"], "size")
     rows = rows.withColumn("inside", inside).join(offsets, ["number", "part"])
     rows = rows.select("doc_id", "turn", "number", "size", (F.col("offset") + F.col("inside")).alias("begin"))
-    return Mix(rows, _schedule(docs, found, goals), sources)
-
-
-def _schedule(docs: DataFrame, found: list, goals: list[float]) -> DataFrame:
-    """The slots with source number, the source's turn and its block."""
-    total = sum(goals)
-    slots = docs.sparkSession.range(round(total / BLOCK)).withColumnRenamed("id", "slot")
-    if not total:
-        return slots.select("slot", F.lit(0).alias("number"), F.lit(0).cast("long").alias("turn"), F.lit(0).cast("long").alias("block"))
-    edges, at = [], 0.0
-    for goal in goals:
-        at += goal / total
-        edges.append(at)
-    point = F.col("slot") * F.lit(GOLDEN) + 0.5
-    number = position(F.array(*map(F.lit, edges[:-1])).cast("array<double>"), point - F.floor(point), len(edges))
-    slots = slots.select("slot", number.cast("int").alias("number"), F.floor(F.col("slot") / STRETCH).alias("stretch"))
-    counts = slots.groupBy("number", "stretch").agg(F.count("*").alias("n"))
-    counts = counts.select("number", "stretch", _before(counts, [], "number", ["stretch"], "n").alias("earlier"))
-    rank = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("slot")) - 1
-    ranked = slots.withColumn("rank", rank).join(counts, ["number", "stretch"])
-    blocks = F.get(F.array(*(F.lit(-(-row["size"] // BLOCK)) for row in found)).cast("array<bigint>"), F.col("number"))
-    turn = (F.col("earlier") + F.col("rank")).alias("turn")
-    return ranked.select("slot", "number", turn, blocks.alias("blocks")).filter(F.col("turn") < MOST * F.col("blocks")).select(
-        "slot", "number", "turn", (F.col("turn") % F.col("blocks")).alias("block")
-    )
+    return Mix(rows, _schedule(sources), sources)
+
+
+def _schedule(sources: DataFrame) -> DataFrame:
+    """Each source's turns and their places in the mix. Sources start at different
+    points of their first interval, so that equal ones do not come all at once."""
+    turns = sources.filter("due > 0").select("number", F.ceil(F.col("due") / BLOCK).alias("turns"))
+    stretches = turns.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1, F.lit(STRETCH).cast("long"))))
+    last = F.least(F.col("first") + STRETCH, "turns") - 1
+    spread = stretches.repartition("number", "first").withColumn("turn", F.explode(F.sequence("first", last)))
+    point = F.col("number") * F.lit(GOLDEN) + 0.5
+    return spread.select("number", "turn", ((F.col("turn") + point - F.floor(point)) / F.col("turns")).alias("place"))
 
 
 def taken_pieces(mixed: Mix) -> DataFrame:
-    """The mix in order: for every slot the documents its block holds, with the
-    first word taken from each and how many."""
-    last = F.greatest(F.col("begin") + F.col("size") - 1, F.col("begin"))
-    pieces = mixed.rows.filter("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / BLOCK), F.floor(last / BLOCK))))
-    start = F.greatest(F.col("block") * BLOCK - F.col("begin"), F.lit(0))
-    end = F.least((F.col("block") + 1) * BLOCK - F.col("begin"), F.col("size"))
-    pieces = pieces.select("number", "block", "doc_id", "begin", "size", start.alias("first_word"), (end - start).alias("words"))
-    return pieces.join(mixed.schedule, ["number", "block"])
+    """The mix, in order of ``place``, ``number`` and ``at``: for every turn the
+    documents it holds, with the first word taken from each and how many."""
+    rows = mixed.rows.filter("size > 0").join(F.broadcast(mixed.sources.select("number", "source_size", "due")), "number")
+    starts = F.sequence(F.col("begin"), F.col("begin") + (MOST - 1) * F.col("source_size"), F.col("source_size"))
+    rows = rows.withColumn("at", F.explode(starts)).filter("at < due").withColumn("stop", F.least(F.col("at") + F.col("size"), "due"))
+    pieces = rows.withColumn("turn", F.explode(F.sequence(F.floor(F.col("at") / BLOCK), F.floor((F.col("stop") - 1) / BLOCK))))
+    start = F.greatest(F.col("turn") * BLOCK, "at")
+    end = F.least((F.col("turn") + 1) * BLOCK, "stop")
+    pieces = pieces.select("number", "turn", "doc_id", "begin", "size", "at", (start - F.col("at")).alias("first_word"), (end - start).alias("words"))
+    return pieces.join(mixed.schedule, ["number", "turn"])
 
 
 def words_taken(docs: DataFrame) -> DataFrame:

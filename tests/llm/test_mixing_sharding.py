@@ -22,10 +22,31 @@ def test_sources_come_near_their_targets(docs):
     assert all(0 <= r.taken <= 2 * r.size for r in rows) and all(r.size == len((texts[r.doc_id] or "").split()) for r in rows)
     for name in (None, "a", "b", "c"):
         own = [r for r in rows if sources[r.doc_id] == name]
-        assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=4 * mixing.BLOCK)
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=1)
     assert sorted(rows) == sorted(mixing.words_taken(docs(texts, sources)).collect())
 
 
+def test_small_sources_give_their_share(docs):
+    sizes = [15000] + [100] * 60 + [300] * 60
+    sources = {k: f"s{k:03}" for k in range(len(sizes))}
+    table = docs([" ".join(["w"] * size) for size in sizes], sources)
+    rows = mixing.words_taken(table).collect()
+    assert len(rows) == len(sizes) and all(r.taken == round(r.target) > 0 for r in rows)
+    assert {r.source for r in mixing.mixed_documents(table).collect()} >= {sources[r.doc_id] for r in rows if 2 * r.taken >= r.size + 1}
+
+
+def test_any_stretch_of_the_mix_is_close_to_the_weights(docs):
+    mixed = mixing.mix(docs([" ".join(["w"] * 9000)] * 9, {k: "abc"[k % 3] for k in range(9)}))
+    pieces = mixing.taken_pieces(mixed).orderBy("place", "number", "at").collect()
+    due = {r.number: r.due for r in mixed.sources.collect()}
+    given = dict.fromkeys(due, 0)
+    for piece in pieces:
+        given[piece.number] += piece.words
+        so_far = sum(given.values()) / sum(due.values())
+        assert all(abs(given[k] - so_far * due[k]) <= 3 * mixing.BLOCK for k in due)
+    assert given == due
+
+
 def test_mixed_documents_keep_their_columns(docs):
     table = docs(["some words here", None, "more words"])
     mixed = mixing.mixed_documents(table)
