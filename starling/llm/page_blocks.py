@@ -48,11 +48,15 @@ class _Reader(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.path[depth:])
         del self.path[depth:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _break(self, tag: str) -> None:
+        """End the block or the line where ``tag`` does."""
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
             self.parts.append(" ")
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._break(tag)
         for depth in range(len(self.path) - 1, -1, -1) if tag in SIBLINGS else ():
             if self.path[depth][0] in SIBLINGS[tag]:
                 self._close(depth)
@@ -65,8 +69,7 @@ class _Reader(HTMLParser):
             self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.flush()
+        self._break(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.path) - 1, -1, -1):

@@ -2,7 +2,7 @@ import random
 
 from starling.llm import licenses, main_text, quality_net
 from starling.llm.license_texts import FULL_TEXTS
-from starling.llm.page_blocks import labelled_pages
+from starling.llm.page_blocks import labelled_pages, read_blocks
 
 
 def _prose(pick, n):
@@ -29,6 +29,11 @@ def test_field_labels_unseen_pages():
     assert right >= 0.97 * sum(len(labels) for _, labels in pages)
 
 
+def test_every_form_of_a_line_break_parts_words():
+    for tag in ("<br>", "<br/>", "<br />"):
+        assert [block.text for block in read_blocks(f"<p>one{tag}two</p>")] == ["one two"]
+
+
 def test_article_text_of_pages(spark):
     html = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href='/'>Home</a></nav><!-- x -->"
