@@ -15,6 +15,8 @@ BLOCKS = frozenset(
 #: Elements whose text is never shown as part of the page.
 HIDDEN = frozenset("head noscript script select style svg template textarea title iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that can stand in a head; any other, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that the next one of the same kind closes.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 
@@ -48,8 +50,15 @@ class _Reader(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.path[depth:])
         del self.path[depth:]
 
+    def _end_head(self) -> None:
+        """Close a head that is the innermost open element; its end tag may be left out."""
+        if self.path and self.path[-1][0] == "head":
+            self._close(len(self.path) - 1)
+
     def _break(self, tag: str) -> None:
-        """End the block or the line where ``tag`` does."""
+        """End the head, the block or the line where ``tag`` does."""
+        if self.hidden and tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
@@ -78,6 +87,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if any(tag == "a" for tag, _ in self.path) else 0

@@ -34,6 +34,12 @@ def test_every_form_of_a_line_break_parts_words():
         assert [block.text for block in read_blocks(f"<p>one{tag}two</p>")] == ["one two"]
 
 
+def test_a_head_may_lack_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>var a = 1</script><noscript><img src=x></noscript>"
+    for body in ("<body><p>Some text</p></body>", "<p>Some text</p>", "Some text", "<img src=x />Some text", "</head><body>Some text"):
+        assert [block.text for block in read_blocks(f"{head}\n{body}</html>")] == ["Some text"]
+
+
 def test_article_text_of_pages(spark):
     html = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href='/'>Home</a></nav><!-- x -->"
