@@ -27,10 +27,11 @@ WIDTH, STRIDE, FILTERS = 6, 2, 16
 HALF = 64
 #: From this score on a document counts as good.
 THRESHOLD = 0.3
-#: Labelled documents that training uses of each class at most, and the
-#: characters it takes from each. Scoring always reads whole texts.
+#: Labelled documents that training uses of each class at most. Their texts are
+#: read whole, as in scoring.
 SAMPLE_PER_CLASS = 1000
-SAMPLE_CHARACTERS = 4096
+#: Characters of the longest text that training may cut to an excerpt.
+EXCERPTED = 4096
 #: One document in this many is held out, by the CRC-32 of its id.
 FOLDS = 5
 
@@ -75,35 +76,46 @@ class ByteNet:
 
     def score(self, text: str) -> float:
         """The probability that the text is good; the whole text is read."""
-        step, overlap = 1 << 20, 2 * HALF * STRIDE  # in parts, so that a huge text needs little memory
-        begins = range(0, max(len(text) - overlap, 0) + 1, step)
-        return self.probability(
-            np.max([self.pooled(self.responses(text[at : at + step + overlap])[1])[0] for at in begins], axis=0)
-        )
+        return self.probability(np.max([self.pooled(self.responses(part)[1])[0] for part in _parts(text)], axis=0))
 
     def gradient(self, text: str, label: int) -> list[np.ndarray]:
         """The log loss's gradient for one text, in the order of the weights."""
-        seen, responses = self.responses(text)
-        maxima, best, starts = self.pooled(responses)
+        parts, owner = _parts(text), np.zeros(2 * FILTERS, int)
+        if len(parts) > 1:  # the part that each maximum comes from
+            owner = np.argmax([self.pooled(self.responses(part)[1])[0] for part in parts], axis=0)
+        maxima = np.zeros(2 * FILTERS, np.float32)
+        filters, biases = np.zeros_like(self.filters), np.zeros_like(self.biases)
+        for at in np.unique(owner):
+            seen, responses = self.responses(parts[at])
+            tops, best, starts = self.pooled(responses)
+            maxima[owner == at] = tops[owner == at]
+            back = np.zeros_like(responses)
+            ends = np.append(starts, len(responses))
+            for k in np.flatnonzero(owner == at):
+                part = slice(starts[best[k]], ends[min(best[k] + 2, len(starts))])
+                if k < FILTERS:
+                    back[part, k] += self.weights[k] / (part.stop - part.start)
+                else:
+                    back[part.start + responses[part, k - FILTERS].argmax(), k - FILTERS] -= self.weights[k]
+            back *= responses > 0
+            filters += seen.T @ back
+            biases += back.sum(0)
         error = self.probability(maxima) - label
-        back = np.zeros_like(responses)
-        ends = np.append(starts, len(responses))
-        for k, chunk in enumerate(best):
-            part = slice(starts[chunk], ends[min(chunk + 2, len(starts))])
-            if k < FILTERS:
-                back[part, k] += error * self.weights[k] / (part.stop - part.start)
-            else:
-                k -= FILTERS
-                back[part.start + responses[part, k].argmax(), k] -= error * self.weights[k + FILTERS]
-        back *= responses > 0
-        return [seen.T @ back, back.sum(0), error * maxima, np.array([error])]
+        return [error * filters, error * biases, error * maxima, np.array([error])]
+
+
+def _parts(text: str) -> list[str]:
+    """The text in overlapping parts, so that a huge one needs little memory."""
+    step, overlap = 1 << 20, 2 * HALF * STRIDE
+    return [text[at : at + step + overlap] for at in range(0, max(len(text) - overlap, 0) + 1, step)]
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 10, batch: int = 16, rate: float = 0.01) -> ByteNet:
     """Fit a network with Adam; the same input gives the same network.
 
     One text in five is cut to a short excerpt each time it is used, so that
-    brief documents are learned too.
+    brief documents are learned too. Long texts are not, since an excerpt may
+    lack what makes the whole bad.
     """
     net = ByteNet.fresh()
     order = np.random.default_rng(11)
@@ -116,8 +128,9 @@ def train(texts: list[str], labels: list[int], epochs: int = 10, batch: int = 16
         for at in range(0, len(mixed), batch):
             rows = mixed[at : at + batch]
             short = order.random(len(rows)) < 0.2
-            lengths = np.where(short, order.integers(4, 200, len(rows)), SAMPLE_CHARACTERS)
-            grads = [net.gradient(texts[i][:length], labels[i]) for i, length in zip(rows, lengths)]
+            lengths = order.integers(4, 200, len(rows))
+            cut = [texts[i][:length] if brief and len(texts[i]) <= EXCERPTED else texts[i] for i, brief, length in zip(rows, short, lengths)]
+            grads = [net.gradient(text, labels[i]) for i, text in zip(rows, cut)]
             step += 1
             for w, m, v, parts in zip(weights, first, second, zip(*grads)):
                 g = sum(parts) / len(rows)
@@ -136,18 +149,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> ByteNet:
     """Train on a bounded sample of labelled documents outside the held-out fold.
 
     Of each class the ``SAMPLE_PER_CLASS`` ids with the smallest hashes are
-    used, and of each text ``SAMPLE_CHARACTERS`` from a place that the hash
-    sets. Without labels the network scores everything 0.5 or near it.
+    used, with their whole texts. Without labels the network scores everything
+    0.5 or near it.
     """
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).distinct()
     mark = F.xxhash64("doc_id")
     chosen = [known.filter(F.col("quality") == k).orderBy(mark, "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
     text = F.coalesce(F.col("text"), F.lit(""))
-    room = F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(0)) + 1
     rows = (
         docs.select("doc_id", text.alias("text"))
         .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-        .select("doc_id", "quality", F.substring("text", F.pmod(mark, room).cast("int") + 1, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+        .select("doc_id", "quality", "text")
         .limit(4 * SAMPLE_PER_CLASS)
         .collect()
     )

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pytest
+
 from starling.llm import licenses, main_text, quality_net
 from starling.llm.license_texts import FULL_TEXTS
 from starling.llm.page_blocks import labelled_pages, read_blocks
@@ -22,6 +25,26 @@ def test_network_tells_held_out_documents_apart(spark):
     assert quality_net.fit(rows, labels.limit(0)).score("text") is not None
 
 
+def test_training_reads_whole_texts(spark, monkeypatch):
+    texts = ["plain words " * 2000 + "&&& " * 50 + "plain words " * 2000, "short"]
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(texts * 10)], "doc_id long, text string")
+    seen = []
+    monkeypatch.setattr(quality_net, "train", lambda texts, labels: seen.extend(texts))
+    quality_net.fit(rows, rows.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    assert set(seen) == set(texts)
+
+
+def test_gradient_of_a_text_in_parts_equals_its_slope():
+    net = quality_net.ByteNet.fresh()
+    net.weights += 0.3
+    text = "some plain words " * 70000 + "&&& " * 100  # longer than one part
+    slope = net.gradient(text, 0)[2][0]
+    loss = lambda: -np.log(1 - net.score(text))
+    before = loss()
+    net.weights[0] += 0.01
+    assert slope == pytest.approx((loss() - before) / 0.01, rel=0.05)
+
+
 def test_field_labels_unseen_pages():
     field = main_text.train(labelled_pages())
     pages = labelled_pages(100, seed=77)
