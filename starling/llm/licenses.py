@@ -214,8 +214,8 @@ class Scanner:
         return found
 
     def scan(self, text: str) -> list[tuple[str, int, float]]:
-        """Name, first word and contained share of each notice in the text, once
-        for every name, where it first matches best.
+        """Name, first word and contained share of each notice in the text, for
+        every separate place that holds one.
 
         A place that lies for the most part in a longer one is part of that
         notice, as a licence's title is of the title with its version.
@@ -224,11 +224,7 @@ class Scanner:
         for start, end, share, name in sorted(self.places(self.words(text)), key=lambda p: ((p[0] - p[1]) * p[2], p)):
             if all(2 * (min(end, b) - max(start, a)) <= end - start for a, b, _, _ in kept):
                 kept.append((start, end, share, name))
-        best: dict[str, tuple[float, int]] = {}
-        for start, _, share, name in sorted(kept):
-            if share > best.get(name, (0.0, 0))[0]:
-                best[name] = share, start
-        return sorted((name, word, share) for name, (share, word) in best.items())
+        return sorted((name, start, share) for start, _, share, name in kept)
 
 
 TEMPLATES = _templates()
@@ -241,7 +237,7 @@ def _scanner(notices: tuple[tuple[str, str], ...] | None) -> Scanner:
 
 def license_matches(text: Column, notices: dict[str, str] | None = None) -> Column:
     """The notices found in ``text``, an array of (name, word, contained) in order
-    of their names; empty for a null text. Texts are read whole. ``notices``
+    of their names and places; empty for a null text. Texts are read whole. ``notices``
     (name to text) are looked for instead of the usual ones."""
     key = None if notices is None else tuple(sorted(notices.items()))
 

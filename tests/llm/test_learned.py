@@ -103,3 +103,10 @@ def test_usual_wordings_headers_and_full_texts_are_found(docs):
     wordings |= {f"Some words first. {text} And some after.": [name] for name, text in FULL_TEXTS.items()}
     rows = licenses.scan_documents(docs(list(wordings))).orderBy("doc_id").collect()
     assert [[m.name for m in r.licenses] for r in rows] == list(wordings.values())
+
+
+def test_every_place_of_a_notice_is_reported():
+    scan = licenses.Scanner(licenses.TEMPLATES).scan
+    notice, full = "Released under the MIT License.", FULL_TEXTS["ISC"]
+    assert scan(f"{notice} One work. {notice} {'word ' * 100} {notice}") == [("MIT", 0, 1.0), ("MIT", 7, 1.0), ("MIT", 112, 1.0)]
+    assert [name for name, _, _ in scan(f"{full} {full} more {full}")] == ["ISC"] * 3
