@@ -28,6 +28,8 @@ SHARE, MOST = 1.5, 2
 #: Hash ranges that a source's shuffled documents are split over; running sums go
 #: over these first, then inside them. And turns that are laid out together.
 PARTS, STRETCH = 4096, 8192
+#: Sources that a mix can have; their names and sizes must fit in the driver.
+SOURCES = 100_000
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
@@ -71,7 +73,8 @@ def mix(docs: DataFrame) -> Mix:
 
     Documents without a source form one of their own, ordered last; a null or
     blank text has size 0 and is never taken. Repeated rows count each. Only
-    ``doc_id``, ``text`` and ``source`` are read, so no column can clash.
+    ``doc_id``, ``text`` and ``source`` are read, so no column can clash. More than
+    ``SOURCES`` sources are an error.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = kept_table(
@@ -83,7 +86,9 @@ def mix(docs: DataFrame) -> Mix:
         .groupBy("source", "part")
         .agg(F.sum("size").alias("size"))
     )
-    found = ranges.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
+    found = ranges.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).limit(SOURCES + 1).collect()
+    if len(found) > SOURCES:
+        raise ValueError(f"the documents have more than {SOURCES} sources; join small ones before mixing")
     goals = targets([row["size"] for row in found])
     spark = docs.sparkSession
     sources = spark.createDataFrame(

@@ -35,6 +35,13 @@ def test_small_sources_give_their_share(docs):
     assert {r.source for r in mixing.mixed_documents(table).collect()} >= {sources[r.doc_id] for r in rows if 2 * r.taken >= r.size + 1}
 
 
+def test_too_many_sources_are_an_error(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SOURCES", 2)
+    assert mixing.words_taken(docs(["a", "b"], {0: "x", 1: "y"})).count() == 2
+    with pytest.raises(ValueError, match="more than 2 sources"):
+        mixing.mix(docs(["a", "b", "c"], {0: "x", 1: "y", 2: "z"}))
+
+
 def test_any_stretch_of_the_mix_is_close_to_the_weights(docs):
     mixed = mixing.mix(docs([" ".join(["w"] * 9000)] * 9, {k: "abc"[k % 3] for k in range(9)}))
     pieces = mixing.taken_pieces(mixed).orderBy("place", "number", "at").collect()
