@@ -7,9 +7,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import byte_bpe, fingerprints, jaccard_groups, licenses, main_text, mixing, quality_net, repetition, sharding, token_counts
+from starling.llm import (
+    byte_bpe,
+    fingerprints,
+    jaccard_groups,
+    licenses,
+    main_text,
+    mixing,
+    quality_net,
+    repetition,
+    sharding,
+    target_sampling,
+    token_counts,
+    url_rules,
+)
 from starling.session import work_location
 
+#: Rules on page addresses: verdict, host and start of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -66,3 +88,16 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.scan_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def benchmark_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank
+    of the tenth that is drawn by it."""
+    docs, target = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))
+    return target_sampling.rank_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the rules on addresses allow or block every web page."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_pages(spark.read.parquet(f"{root}/pages.parquet"), rules)
