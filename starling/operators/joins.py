@@ -60,3 +60,40 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame
     """``df`` marked for broadcast when its measured size is under ``limit``."""
     _, size = measured(df)
     return F.broadcast(df) if size <= limit else df
+
+
+#: A value is frequent if more than one row in SHARE holds it, so there are fewer than SHARE such values.
+SHARE = 1000
+#: Groups that the rows of one frequent value are spread over.
+SPREAD = 64
+
+
+def frequent_values(df: DataFrame, column: str, share: int = SHARE) -> list:
+    """Non-NULL values of ``column`` held by more than one row in ``share``."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    least = df.count() // share
+    return [r[0] for r in counts.where(F.col(column).isNotNull() & (F.col("n") > least)).select(column).collect()] if least else []
+
+
+def look_up(
+    rows: DataFrame, key: str, table: DataFrame, columns: dict[str, str], limit: int = BROADCAST_LIMIT, share: int = SHARE
+) -> DataFrame:
+    """Add ``columns`` (new name -> column of ``table``) to all ``rows`` by ``key``.
+
+    Every row stays one row, with NULLs if ``table`` lacks its key. Where a key
+    repeats in ``table``, all its rows get the values of the same, smallest one.
+
+    A table larger than ``limit`` bytes is joined by a shuffle. The rows of a
+    frequent key, and those without one, are then spread over several groups by
+    their own hash, and that key's values are copied to each group.
+    """
+    source = table.where(F.col(key).isNotNull()).select(key, *[F.col(c).alias(new) for new, c in columns.items()])
+    single = source.groupBy(key).agg(F.min(F.struct(*columns)).alias("_found"))
+    if measured(single)[1] <= limit:
+        return rows.join(F.broadcast(single), key, "left").select(*rows.columns, "_found.*")
+    often = F.coalesce(F.col(key).isin(frequent_values(rows, key, share)), F.lit(True))
+    zero = F.lit(0).cast("bigint")
+    group = F.when(often, F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).otherwise(zero)
+    groups = F.when(often, F.sequence(zero, F.lit(SPREAD - 1).cast("bigint"))).otherwise(F.array(zero))
+    copied = single.withColumn("_group", F.explode(groups))
+    return rows.withColumn("_group", group).join(copied, [key, "_group"], "left").select(*rows.columns, "_found.*")

@@ -53,6 +53,24 @@ def with_sparse_ids(df: DataFrame, id_column: str, start: int) -> DataFrame:
     return df.select((F.lit(start) + F.monotonically_increasing_id()).alias(id_column), "*")
 
 
+def with_packed_ids(rows: DataFrame, id_column: str, start: int) -> tuple[DataFrame, int]:
+    """Prepend consecutive ids ``start, start+1, ...`` to stored ``rows``, in the order
+    they are stored in; also returns the last id.
+
+    ``rows`` must read the same every time (a checkpoint or a written table). Each
+    partition's offset is the number of rows in earlier ones; only those counts, one
+    number per partition, reach the driver.
+    """
+    counts = {r["p"]: r["count"] for r in rows.groupBy(F.spark_partition_id().alias("p")).count().collect()}
+    offsets, last = [], start - 1
+    for p in range(max(counts, default=0) + 1):
+        offsets.append(last + 1)
+        last += counts.get(p, 0)
+    first = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.spark_partition_id() + 1)
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return rows.select((first + position).alias(id_column), "*"), last
+
+
 def with_dense_ids(
     df: DataFrame, id_column: str, order: list[Column | str], start: int, partitions: int | None = None
 ) -> DataFrame:
@@ -60,8 +78,6 @@ def with_dense_ids(
 
     The rows are range-partitioned and sorted on the order, then checkpointed
     so that the per-partition counts and the numbering read the same rows.
-    Each partition's offset is the number of rows in earlier partitions; only
-    those per-partition counts (one number per partition) reach the driver.
     The ids equal a global ``row_number`` but need no single-partition window.
     """
     spark = df.sparkSession
@@ -69,15 +85,4 @@ def with_dense_ids(
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    counts = {
-        r["p"]: r["count"] for r in ordered.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    }
-    num_parts = ordered.rdd.getNumPartitions()
-    offsets, running = [], 0
-    for p in range(num_parts):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]) if offsets else F.array(F.lit(0)),
-                          F.spark_partition_id() + 1)
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return ordered.select((F.lit(start) + offset + position).alias(id_column), "*")
+    return with_packed_ids(ordered, id_column, start)[0]

@@ -1,6 +1,7 @@
-"""Data-quality audits of the star as an earlier load left it.
+"""Data-quality audits of the star.
 
-The audited tables are ``known_users``, ``known_songs``, ``known_artists`` and
+:func:`audit_warehouse` checks the tables of any warehouse. All other audits read
+the star as an earlier load left it: the audited tables are ``known_users``, ``known_songs``, ``known_artists`` and
 ``known_plays``, whose keys, uniqueness rule, foreign keys, required columns
 and byte widths come from the table specs of the star schema.
 """
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import quality as Q
-from starling.sources.tables import ARTISTS, SONGPLAYS, SONGS, USERS, read_table
+from starling.plans import loads
+from starling.sources.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS, read_table
+from starling.sources.warehouse import Warehouse
 
 # Audited table name -> its star-schema spec.
 AUDITED = {
@@ -238,3 +241,67 @@ def _quality_sql() -> str:
 
 
 STAR_QUALITY_REPORT_SQL = _quality_sql()
+
+
+# -- the stored star of any warehouse ----------------------------------------------------------
+def audit_warehouse(wh: Warehouse) -> DataFrame:
+    """Every key and required-value constraint that the star's tables declare, with
+    the number of ``violations``, zeros included: table_name, check, column_name.
+
+    * primary_key: distinct non-NULL values held by more than one row;
+    * unique: the same for combinations of columns;
+    * foreign_key: rows whose non-NULL value the parent table lacks;
+    * not_null: rows without a value in a key or foreign key.
+
+    All key columns are counted in one aggregation, a row per table, column and
+    value. Repeated keys, missing values and the parents' keys are read from its
+    stored result, so each table is scanned once, and a very frequent value is added
+    up before it is shuffled.
+    """
+    tables = {name: wh.read(name) for name in STAR_TABLES}
+    columns = {name: [*spec.key, *spec.foreign_keys] for name, spec in STAR_TABLES.items()}
+    values = [
+        df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns[name]])))
+        for name, df in tables.items()
+    ]
+    counted = _union(values).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = loads.stored(counted, "key-counts")
+
+    links = [(name, c, *parent) for name, spec in STAR_TABLES.items() for c, parent in spec.foreign_keys.items()]
+    declared = [("primary_key", name, c) for name, spec in STAR_TABLES.items() for c in spec.key]
+    declared += [("foreign_key", name, c) for name, c, *_ in links]
+    declared += [("not_null", name, c) for name in tables for c in columns[name]]
+
+    is_key = reduce(lambda a, b: a | b, [(F.col("table_name") == n) & F.col("column_name").isin(*s.key) for n, s in STAR_TABLES.items()])
+    known = F.col("value").isNotNull()
+    by_column = ["table_name", "column_name"]
+    repeated = counted.where(is_key & known & (F.col("rows") > 1)).groupBy(by_column).agg(F.count(F.lit(1)).alias("n"))
+    missing = counted.where(~known).groupBy(by_column).agg(F.sum("rows").alias("n"))
+    parents = counted.sparkSession.createDataFrame(links, "table_name string, column_name string, parent string, parent_column string")
+    held = counted.where(is_key & known).select(F.col("table_name").alias("parent"), F.col("column_name").alias("parent_column"), "value")
+    orphans = (
+        counted.where(known)
+        .join(F.broadcast(parents), by_column)
+        .join(held, ["parent", "parent_column", "value"], "left_anti")
+        .groupBy(by_column)
+        .agg(F.sum("rows").alias("n"))
+    )
+    found = [(repeated, "primary_key"), (orphans, "foreign_key"), (missing, "not_null")]
+    for name, spec in STAR_TABLES.items():
+        if spec.unique:
+            together = ",".join(spec.unique)
+            declared.append(("unique", name, together))
+            pairs = Q.repeated_keys(tables[name], list(spec.unique)).agg(F.count(F.lit(1)).alias("n"))
+            found.append((pairs.select(F.lit(name).alias("table_name"), F.lit(together).alias("column_name"), "n"), "unique"))
+    counts = _union([df.select("*", F.lit(check).alias("check")) for df, check in found])
+    checks = wh.spark.createDataFrame(declared, "check string, table_name string, column_name string")
+    return checks.join(counts, ["table_name", "check", "column_name"], "left").select(
+        "table_name", "check", "column_name", F.coalesce("n", F.lit(0)).alias("violations")
+    )
+
+
+def audit_loaded_star(spark: SparkSession, root: str) -> DataFrame:
+    """The constraints of a star to which the staged log and songs were just added."""
+    wh = loads.seeded_warehouse(spark, root, "audited-star")
+    loads.run_incremental_load(spark, root, wh)
+    return audit_warehouse(wh)

@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.plans.loads import earlier_load, new_warehouse
+from starling.functions.time import calendar_parts
+from starling.operators.joins import BROADCAST_LIMIT, look_up
+from starling.plans.loads import earlier_load, new_warehouse, stored
 from starling.sources.tables import ARTISTS, SONGPLAYS, SONGS, USERS, read_table
 from starling.session import work_location
 
@@ -131,6 +133,31 @@ def write_star_bucketed_sorted(spark: SparkSession, root: str, buckets: int = 8)
     return spark.table(names["songplays"])
 
 
+# -- one wide table ----------------------------------------------------------------------------
+#: Columns of the wide table by the dimension they come from: (key, {new name: column}).
+WIDE = {
+    "users": ("user_id", {"gender": "gender"}),
+    "songs": ("song_id", {"title": "title", "song_year": "year"}),
+    "artists": ("artist_id", {"artist_name": "name", "artist_location": "location"}),
+}
+
+
+def wide_plays(plays: DataFrame, dimensions: dict[str, DataFrame], limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Each play with the calendar parts of its time and the names and titles of its
+    user, song and artist; NULLs where a dimension lacks the id."""
+    wide = plays.select(SONGPLAYS.columns)
+    for name, (key, columns) in WIDE.items():
+        wide = look_up(wide, key, dimensions[name], columns, limit)
+    calendar = [part.alias(name) for name, part in calendar_parts("start_time").items()]
+    return wide.select(*SONGPLAYS.columns, *calendar, *[c for _, columns in WIDE.values() for c in columns])
+
+
+def build_wide_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The play fact joined with all its dimensions, written as one wide table."""
+    known = earlier_load(spark, root)
+    return stored(wide_plays(known["songplays"], known), "wide-plays")
+
+
 # -- preview ---------------------------------------------------------------------------------
 PREVIEWED = ("listen_events", "song_catalog", "known_users", "known_songs", "known_artists", "known_plays")
 
@@ -178,3 +205,17 @@ def preview_warehouse(wh, rows: int = 5) -> DataFrame:
     from starling.sources.tables import ALL_TABLES
 
     return preview({name: wh.read(name) for name in ALL_TABLES if wh.exists(name)}, rows)
+
+
+BUILD_WIDE_PLAYS_SQL = """
+WITH u AS (SELECT user_id, first(gender ORDER BY gender NULLS FIRST) AS gender FROM known_users GROUP BY 1),
+s AS (SELECT song_id, first({'title': title, 'year': year} ORDER BY title NULLS FIRST, year NULLS FIRST) AS r
+      FROM known_songs GROUP BY 1),
+a AS (SELECT artist_id, first({'name': name, 'location': location} ORDER BY name NULLS FIRST, location NULLS FIRST) AS r
+      FROM known_artists GROUP BY 1)
+SELECT p.*, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week, month(start_time) AS month,
+       year(start_time) AS year, dayofweek(start_time) AS weekday, u.gender, s.r.title AS title, s.r.year AS song_year,
+       a.r.name AS artist_name, a.r.location AS artist_location
+FROM known_plays p LEFT JOIN u ON p.user_id = u.user_id LEFT JOIN s ON p.song_id = s.song_id
+LEFT JOIN a ON p.artist_id = a.artist_id
+"""

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starling.functions.numeric import truncate_decimal, truncate_whole
 from starling.functions.time import calendar_parts, epoch_ms_to_timestamp
 from starling.operators.joins import broadcast_if_small
-from starling.operators.keys import next_id, not_in, with_dense_ids, with_sparse_ids
+from starling.operators.keys import next_id, not_in, with_dense_ids, with_packed_ids, with_sparse_ids
 from starling.operators.latest import latest_rows, one_row_per_key
 from starling.sources.tables import (
     ARTISTS,
@@ -220,6 +220,12 @@ def with_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:
     return with_sparse_ids(plays, "songplay_id", next_id(existing, "songplay_id"))
 
 
+def with_next_play_ids(wh: Warehouse, plays: DataFrame) -> tuple[DataFrame, int]:
+    """Give stored play rows the ids after the largest one of ``wh``'s fact, without
+    gaps; also returns the last. The fact itself is not read if loads wrote it."""
+    return with_packed_ids(plays, "songplay_id", wh.highest_id("songplays", "songplay_id") + 1)
+
+
 def with_dense_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:
     """Give play rows consecutive ids after the largest existing id, in the total
     order of their eight columns (ascending, NULL first): the same on every run."""
@@ -285,9 +291,11 @@ def append_plays(
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held:
         plays = new_plays_only(plays, fact)
-    ided = with_dense_play_ids(plays, fact) if dense_ids else with_play_ids(plays, fact)
-    rows = _materialize(ided)
-    wh.append("songplays", enforce_spec(rows, SONGPLAYS))
+    if dense_ids:
+        rows, last = _materialize(with_dense_play_ids(plays, fact)), None
+    else:
+        rows, last = with_next_play_ids(wh, _materialize(plays))
+    wh.append("songplays", enforce_spec(rows, SONGPLAYS), top_id=last)
     return rows
 
 
@@ -325,20 +333,18 @@ def load_star(
     wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS))
     wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS))
     wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME))
-    fact = wh.read("songplays")
     plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
-        plays = new_plays_only(plays, fact)
-    plays = with_play_ids(plays, fact)
+        plays = new_plays_only(plays, wh.read("songplays"))
+    plays, last = with_next_play_ids(wh, _materialize(plays))
     if quarantine_plays:
-        plays = _materialize(plays)
         bad = F.lit(False)
         for c in SONGPLAYS.required:
             bad = bad | F.col(c).isNull()
         wh.specs.setdefault("play_quarantine", SONGPLAYS)
         wh.append("play_quarantine", plays.where(bad))
         plays = plays.where(~bad)
-    wh.append("songplays", enforce_spec(plays, SONGPLAYS))
+    wh.append("songplays", enforce_spec(plays, SONGPLAYS), top_id=last)
     after = {t: wh.count(t) for t in LOAD_ORDER}
     reports = [LoadReport(t, after[t] - before[t], after[t]) for t in LOAD_ORDER]
     record_load(wh, reports)
@@ -418,6 +424,7 @@ __all__ = [
     "stage_songs",
     "time_from_plays",
     "with_dense_play_ids",
+    "with_next_play_ids",
     "with_play_ids",
     "with_sparse_ids",
 ]

@@ -46,6 +46,7 @@ class TableSpec:
     distribute_by: str | None = None
     sort_by: tuple[str, ...] = ()
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
+    unique: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -91,10 +92,12 @@ SONGPLAYS = TableSpec(
     distribute_by="songplay_id",
     sort_by=("user_id", "song_id", "artist_id"),
     foreign_keys={
+        "start_time": ("time", "start_time"),
         "user_id": ("users", "user_id"),
         "song_id": ("songs", "song_id"),
         "artist_id": ("artists", "artist_id"),
     },
+    unique=("start_time", "user_id"),
 )
 
 USERS = TableSpec(

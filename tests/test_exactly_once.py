@@ -22,13 +22,52 @@ def test_stopped_append_is_not_seen_and_can_be_repeated(spark, tmp_root):
     wh = Warehouse(spark, tmp_root, specs={})
     rows = spark.range(10)
     wh.append("t", rows)
-    rows.write.parquet(f"{tmp_root}/t/.batch-1-stopped")  # what a stopped job leaves
+    stopped = f"{tmp_root}/t/000000001-add-batch-1--stopped"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
     once = jobs.append_once(wh, "t")
     for _ in range(2):
         once(rows, 1)
     assert wh.read("t").count() == 20
 
 
+def test_edits_touch_only_files_that_hold_a_row_concerned(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root, specs={})
+    for part in range(3):
+        wh.append("t", spark.range(part * 10, part * 10 + 10).coalesce(1), top_id=part * 10 + 9)
+    gone = lambda rows: rows.withColumn("gone", rows["id"].isin(12, 14))
+    wh.edit("t", gone, spark.range(100, 102), top_id=101)
+    assert wh.highest_id("t", "id") == 101
+    expected = sorted({*range(30), 100, 101} - {12, 14})
+    for again in (wh, Warehouse(spark, tmp_root, specs={})):
+        rows = again.read("t").selectExpr("id", "_metadata.file_path AS file").collect()
+        assert sorted(r.id for r in rows) == expected
+        assert {r.id for r in rows if "-edit-" in r.file} == {*range(10, 20), 100, 101} - {12, 14}
+    wh.edit("t", gone)  # nothing is left to remove
+    assert len(wh._parts("t")[0]) == 4
+
+
+def test_only_files_written_in_this_run_are_deleted(spark, tmp_root):
+    first, second = (Warehouse(spark, tmp_root, specs={}) for _ in range(2))
+    first.append("t", spark.range(5).coalesce(1))
+    second.edit("t", lambda rows: rows.withColumn("gone", rows["id"] == 3))
+    left = second.purge("t")
+    assert len(left) == 1 and spark.read.parquet(*left).count() == 5
+    assert first.purge("t") == [] and first.purge("t") == []
+    assert sorted(r.id for r in second.read("t").collect()) == [0, 1, 2, 4]
+    second.replace("t", spark.range(2))
+    assert second.purge("t") == [] and [r.id for r in second.read("t").orderBy("id").collect()] == [0, 1]
+
+
+def test_large_tables_of_ids_are_not_read_for_the_highest(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root, specs={})
+    wh.append("t", spark.range(7))
+    assert wh.highest_id("t", "id") == 6
+    wh.append("t", spark.range(3), top_id=50)
+    assert wh.highest_id("t", "id") == 50
+    wh.replace("t", spark.range(3))
+    assert wh.highest_id("t", "id") == 2 and wh.highest_id("absent", "id") == 0
+
+
 def _land(spark, folder, times):
     blank = {c: None for c in jobs.LOG_COLUMNS}
     rows = [tuple((blank | {"page": "NextSong", "ts": ts, "user_id": "1"}).values()) for ts in times]

@@ -261,3 +261,54 @@ def test_landed_load_sets_bad_lines_and_keyless_plays_aside(spark, tmp_root):
     assert got["songplays"] == 1
     assert target.read("play_quarantine").count() == 1
     assert [r.user_id for r in target.read("songplays").collect()] == ["7"]
+
+
+# -- records of other layouts ----------------------------------------------------------------------------
+def test_paths_of_keys_and_positions():
+    assert js.path_steps("$.a.b c[0]['d.e'][\"f\"]") == ("a", "b c", 0, "d.e", "f")
+    for bad in ("a.b", "$", "$.a[", "$..a", "$.a[*]", "$.a['b]"):
+        with pytest.raises(ValueError):
+            js.path_steps(bad)
+
+
+def test_two_layouts_with_their_path_lists_give_the_same_rows(spark, tmp_root):
+    # Log records made up for the test: whole ones, one without most values, one with values of other kinds.
+    whole = dict(zip(js.LOG_KEYS, ["Zed", "Logged In", "Ø", "F", 3, "", 152.92036, "free", "A, B", "PUT", "NextSong", 1540919166796.0, 7, "One", 200, 1606803105942, "x", "97"]))
+    records = [whole, {"ts": 5, "song": None}, whole | {"song": {"a": [1.50, True]}, "length": -3.99}]
+    flat = [f"$.{k}" for k in js.LOG_KEYS]
+    nested = [f"$['part {k % 3}'][{k // 3}].Value" for k in range(18)]
+    deep = [{f"part {p}": [{"Value": r.get(js.LOG_KEYS[3 * k + p]), "value": "no"} for k in range(6)] for p in range(3)} for r in records]
+    found = []
+    for name, paths, rows in (("flat", flat, records), ("nested", nested, deep)):
+        with open(f"{tmp_root}/{name}.json", "w") as f:
+            json.dump({"jsonpaths": paths}, f, indent=1)
+        lines = spark.createDataFrame([(json.dumps(r),) for r in rows], "line string")
+        wh = Warehouse(spark, f"{tmp_root}/{name}")
+        S.stage_lines_by_path_list(wh, lines, f"{tmp_root}/{name}.json")
+        found.append(Counter(map(tuple, wh.read("staging_events").collect())))
+        with pytest.raises(js.StagingRejected):
+            S.stage_lines_by_path_list(wh, lines.union(spark.createDataFrame([("{",)], "line string")), f"{tmp_root}/{name}.json")
+        assert wh.count("staging_events") == 3
+    assert found[0] == found[1]
+    rows = {r[15]: r for r in found[0] if r[13] in ("One", None)}
+    assert rows[1606803105942][:12] == ("Zed", "Logged In", "Ø", "F", 3, "", 152, "free", "A, B", "PUT", "NextSong", "1540919166796.0")
+    assert rows[5] == (None,) * 15 + (5, None, None)
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_root):
+    texts = {"a": "".join(f"line {k} {'é' * (k % 90)}\n" for k in range(3000)), "b": "one\r\n\r\n\nfour", "c": "\n", "d": ""}
+    os.makedirs(f"{tmp_root}/in/deep")
+    for name, text in texts.items():
+        with open(f"{tmp_root}/in/deep/{name}.json", "w", newline="") as f:
+            f.write(text)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10000")
+    try:
+        rows = read_log_lines(spark, f"{tmp_root}/in").collect()
+        assert spark.read.text(f"{tmp_root}/in/deep/a.json").select("_metadata.file_block_start").distinct().count() > 10
+    finally:
+        spark.conf.set(size, before)
+    found = {name: sorted((r.line_no, r.line) for r in rows if r.file_path.endswith(f"{name}.json")) for name in texts}
+    assert found["a"] == list(enumerate(texts["a"].splitlines(), 1))
+    assert found["b"] == [(1, "one"), (2, ""), (3, ""), (4, "four")] and found["c"] == [(1, "")] and found["d"] == []
