@@ -107,6 +107,20 @@ def incremental_load_star(spark: SparkSession, root: str) -> DataFrame:
     return star.report_frame(spark, run_incremental_load(spark, root, wh))
 
 
+def undo_last_load(spark: SparkSession, root: str) -> DataFrame:
+    """Add the staged log and songs to the earlier load's star, then take exactly
+    those rows out again. A load that stops at a play without a required value is
+    undone as far as it came. One row per table: rows_removed and rows_after."""
+    wh = seeded_warehouse(spark, root, "undone-load")
+    try:
+        run_incremental_load(spark, root, wh)
+    except Exception as error:
+        if "constraint violated" not in str(error):
+            raise
+    rows = [(r.table_name, -r.rows_added, r.rows_after) for r in star.undo_load(wh)]
+    return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_after bigint")
+
+
 def two_step_incremental_load(spark: SparkSession, root: str, cutoff_ms: int = 1610668800000) -> DataFrame:
     """Load the log in two time slices: events before ``cutoff_ms`` into empty
     tables, then the rest (later or NULL ``ts``) into the tables the first left.

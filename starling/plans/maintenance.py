@@ -133,6 +133,13 @@ def write_star_bucketed_sorted(spark: SparkSession, root: str, buckets: int = 8)
     return spark.table(names["songplays"])
 
 
+def compact_tables(wh, tables, target: int) -> DataFrame:
+    """Merge the small files of ``tables`` into files of about ``target`` bytes. One
+    row per table: files_before, files_after and row_count."""
+    found = [(name, *wh.compact(name, target), wh.count(name)) for name in tables]
+    return wh.spark.createDataFrame(found, "table_name string, files_before bigint, files_after bigint, row_count bigint")
+
+
 # -- one wide table ----------------------------------------------------------------------------
 #: Columns of the wide table by the dimension they come from: (key, {new name: column}).
 WIDE = {

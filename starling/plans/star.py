@@ -20,6 +20,7 @@ so the fact sees the dimensions as stored.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -325,6 +326,7 @@ def load_star(
     instead and the others load.
     """
     before = {t: wh.count(t) for t in LOAD_ORDER}
+    wh.label = f"load-{time.time_ns():020d}"  # tells this load's rows from all others, see undo_load
 
     def held(name: str) -> DataFrame | None:
         return wh.read(name) if wh.exists(name) else None
@@ -351,6 +353,17 @@ def load_star(
     return reports
 
 
+def undo_load(wh: Warehouse, label: str | None = None) -> list[LoadReport]:
+    """Take the rows that a load appended out of the star again, by default those of
+    the last one, whether it ended or not. All other rows stay, equal ones included.
+
+    Undoing a load twice removes nothing more, so an undo that was stopped can be
+    repeated. ``rows_added`` of the report is negative.
+    """
+    label = label or max((name for table in LOAD_ORDER for name in wh.labels(table) if name.startswith("load-")), default="")
+    return [LoadReport(t, -wh.withdraw(t, label), wh.count(t)) for t in reversed(LOAD_ORDER)]
+
+
 def record_load(wh: Warehouse, reports: list[LoadReport]) -> None:
     """Append one row per table of a finished load to the warehouse's
     ``load_log``: a load id, the time it was recorded (UTC), and the rows
@@ -423,6 +436,7 @@ __all__ = [
     "stage_events",
     "stage_songs",
     "time_from_plays",
+    "undo_load",
     "with_dense_play_ids",
     "with_next_play_ids",
     "with_play_ids",

@@ -43,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = dict(ALL_TABLES if specs is None else specs)
+        self.label = "load"  # of the parts that appends write
         self._complete: set[str] = set()
         self._written: set[str] = set()
 
@@ -90,6 +91,16 @@ class Warehouse:
             raise RuntimeError("tables need Spark's _SUCCESS files: mapreduce.fileoutputcommitter.marksuccessfuljobs is off")
         self._complete.add(folder)
 
+    def _files(self, parts: list[Part], replaced: list[str]) -> dict[str, int]:
+        """Names and bytes of the data files of ``parts`` that readers read."""
+        found = {}
+        for part in parts:
+            for status in self._store().listStatus(self._path(part.folder)):
+                name = status.getPath().getName()
+                if name.endswith(".parquet") and name not in replaced:
+                    found[name] = status.getLen()
+        return found
+
     def _replaced(self, parts: list[Part]) -> list[str]:
         """Names of the files whose rows later parts hold anew."""
         lists = [f"{part.folder}/_replaced" for part in parts if part.kind == "edit"]
@@ -139,6 +150,10 @@ class Warehouse:
             reader = reader.schema(self.specs[name].schema)
         return reader.parquet(*[part.folder for part in parts])
 
+    def labels(self, name: str) -> list[str]:
+        """The labels of the table's parts, oldest first."""
+        return [part.label for part in self._parts(name)[0]]
+
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
@@ -166,7 +181,7 @@ class Warehouse:
         """Append rows, matched to the table's columns by name and cast to its
         types. ``top_id`` tells the largest id among them, if it is known."""
         spec = self.specs.get(name)
-        self._write(name, conform(df, spec) if spec is not None else df, "add", "load", top_id)
+        self._write(name, conform(df, spec) if spec is not None else df, "add", self.label, top_id)
 
     def insert(self, name: str, df: DataFrame, columns: list[str] | None = None) -> None:
         """Append ``df`` matched to ``columns`` (default: all table columns) by
@@ -205,6 +220,32 @@ class Warehouse:
         if files or added is not None:
             self._write(name, rest, "edit" if files else "add", "edit", top_id, files)
 
+    def withdraw(self, name: str, label: str) -> int:
+        """Take all parts with this ``label`` out of table ``name``, in one step, and
+        return how many rows they held. Withdrawing them again removes nothing."""
+        parts, _ = self._parts(name)
+        own = [part for part in parts if part.label == label]
+        replaced = self._replaced(parts)
+        files = list(self._files(own, replaced))
+        if not files:
+            return 0
+        rows = self._rows(name, own)
+        removed = rows.where(F.col("_metadata.file_name").isin(files)).count()
+        self._write(name, rows.limit(0), "edit", "withdrawn", 0, files)
+        return removed
+
+    def compact(self, name: str, target: int) -> tuple[int, int]:
+        """Write the table's rows into files of about ``target`` bytes, at least one,
+        and return the numbers of files before and after. Readers see the old files
+        until the new ones are complete. A table that was compacted last stays as it is."""
+        parts, _ = self._parts(name)
+        files = self._files(parts, self._replaced(parts))
+        if [part.label for part in parts] != ["compacted"]:
+            rows, top_id = self.read(name), max((part.top_id or 0 for part in parts), default=0)
+            known = all(part.top_id is not None for part in parts)
+            self._write(name, rows.coalesce(max(1, -(-sum(files.values()) // target))), "all", "compacted", top_id if known else None)
+        return len(files), len(self._files(self._parts(name)[0], []))
+
     def purge(self, name: str) -> list[str]:
         """Delete the files whose rows the table no longer holds as they are: those
         that edits have replaced, and all parts before the last replacement.

@@ -77,13 +77,33 @@ def test_churn_scores_and_labels(spark, root):
     assert 0 < len(held) < len(rows)
 
 
-def test_upgrade_training_fit_beats_chance(spark, root):
-    rows = M.upgrade_propensity(spark, root).collect()
-    train = [r for r in rows if not r.held_out]
-    pos = [r.upgrade_score for r in train if r.upgraded == 1]
-    neg = [r.upgrade_score for r in train if r.upgraded == 0]
-    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    assert pos and neg and wins / (len(pos) * len(neg)) > 0.6
+def test_models_see_nothing_after_the_moment_they_judge_from(spark):
+    # Users made up for the test: u leaves on day 60, v never does.
+    day = 86_400_000
+    log = spark.createDataFrame(
+        [(user, d * day, "NextSong", "free", d, 100.0) for user in "uv" for d in range(100)], "user_id string, ts long, page string, level string, session_id int, length double"
+    )
+    looks = M.looks_at_users(log, spark.createDataFrame([("u", 60 * day)], "user_id string, happened long"), ("Cancel",))
+    found = {(r.user_id, r.moment // day): (r.label, r.events) for r in looks.collect()}
+    # The log ends on day 99, so moments lie 14 days apart before it.
+    assert found == {
+        ("u", 29): (0, 30), ("u", 43): (0, 44), ("u", 57): (1, 58), ("u", 99): (None, 60),
+        **{("v", d): (0, d + 1) for d in (29, 43, 57, 71, 85)}, ("v", 99): (None, 100),
+    }
+
+
+def test_upgrades_are_foreseen_for_users_kept_from_training(spark):
+    # Made up for the test: users who look at help pages upgrade some days later.
+    day, rows = 86_400_000, []
+    for k in range(400):
+        keen, start = k % 4 == 0, k % 50
+        for d in range(start, 80, 3):
+            paid = keen and d > start + 20
+            rows.append((str(k), d * day + k, "Help" if keen and d % 2 else "NextSong", "paid" if paid else "free", d, 200.0))
+    log = spark.createDataFrame(rows, "user_id string, ts long, page string, level string, session_id int, length double")
+    first = log.where("level = 'paid'").groupBy("user_id").agg(F.min("ts").alias("happened"))
+    scored, auc = M.fit_and_score(M.looks_at_users(log.where("level = 'free'"), first, ()), "score")
+    assert auc > 0.8 and scored.count() == 400
 
 
 def test_recommendations_are_unplayed_and_ranked(spark, root):
