@@ -10,6 +10,7 @@ them as UTF-8, which restores characters that were split over tokens.
 from __future__ import annotations
 
 import base64
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,8 +27,8 @@ from starling.session import ship_package
 
 #: The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct chunks of text that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Characters of distinct chunks that a worker remembers before it starts anew.
+REMEMBERED = 1_500_000
 #: Python counts these as white space, the split pattern does not.
 _ODD = "\x1c\x1d\x1e\x1f"
 
@@ -42,22 +43,42 @@ def byte_characters() -> list[str]:
     return [chr(b if b in prints else next(others)) for b in range(256)]
 
 
-def chunks(text: str) -> list[str]:
+def chunks(text: str) -> list[str] | None:
     """The text cut wherever white space follows other characters.
 
     No piece of the split pattern spans such a place, so each chunk (a word with
-    the white space before it) has the same tokens alone as in its text.
+    the white space before it) has the same tokens alone as in its text. None if
+    the text has characters for which that does not hold; encode it whole.
     """
-    return [text] if any(c in text for c in _ODD) else re.findall(r"\s*\S+|\s+", text)
+    return None if any(c in text for c in _ODD) else re.findall(r"\s*\S+|\s+", text)
 
 
-class ByteBpe:
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Tokens and their ids in a ``.tiktoken`` file's content."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+class Decoder:
+    """Turns token ids back into bytes: their printable characters are joined,
+    and the byte table is read in reverse."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        table = byte_characters()
+        self.written = {rank: "".join(table[b] for b in token) for token, rank in ranks.items()}
+        self.byte_of = str.maketrans({character: b for b, character in enumerate(table)})
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for; a character may span several ids."""
+        return "".join(map(self.written.__getitem__, ids.tolist())).translate(self.byte_of).encode("latin-1")
+
+
+class ByteBpe(Decoder):
     """Encodes and decodes with the ranks of a ``.tiktoken`` file's content."""
 
     def __init__(self, content: bytes, split: str = SPLIT) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        table = byte_characters()
-        written = {token: "".join(table[b] for b in token) for token in ranks}
+        ranks = read_ranks(content)
+        super().__init__(ranks)
+        written = {token: self.written[rank] for token, rank in ranks.items()}
         # Any two tokens that join to a third may merge, in the order of the third's rank.
         merges = []
         for token in sorted(ranks, key=ranks.get):
@@ -77,14 +98,12 @@ class ByteBpe:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
-        byte_of = {character: b for b, character in enumerate(table)}
-        vocabulary = self.tokenizer.get_vocab().items()
-        self.bytes_of = {rank: bytes(map(byte_of.__getitem__, token)) for token, rank in vocabulary}
         self._forget()
 
     def _forget(self) -> None:
         """Known chunks by number, and arrays by chunk and by token of a chunk."""
         self.known: dict[str, int] = {}
+        self.characters = 0
         self.lengths = self.sizes = self.ids = self.offsets = np.empty(0, np.int32)
 
     def _learn(self, fresh: list[str]) -> None:
@@ -95,6 +114,7 @@ class ByteBpe:
             ids += found.ids
             offsets += [start for start, _ in found.offsets]
         self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+        self.characters += sum(map(len, fresh))
         more = (list(map(len, fresh)), list(map(len, coded)), ids, offsets)
         old = (self.lengths, self.sizes, self.ids, self.offsets)
         self.lengths, self.sizes, self.ids, self.offsets = (
@@ -104,12 +124,16 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Of each text the token ids, and the character that each token starts in."""
         cut = [chunks(text) for text in texts]
-        if len(self.known) > REMEMBERED:
+        if self.characters > REMEMBERED:
             self._forget()
-        if fresh := set().union(*cut).difference(self.known):
+        if fresh := set().union(*(parts for parts in cut if parts)).difference(self.known):
             self._learn(list(fresh))
         first = np.cumsum(self.sizes) - self.sizes  # of each chunk's tokens
-        for parts in cut:
+        for text, parts in zip(texts, cut):
+            if parts is None:
+                found = self.tokenizer.encode(text)
+                yield np.array(found.ids, np.int32), np.array([start for start, _ in found.offsets], np.int32)
+                continue
             chunk = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
             sizes, lengths = self.sizes[chunk], self.lengths[chunk]
             ends = np.cumsum(sizes)
@@ -117,31 +141,33 @@ class ByteBpe:
             begins = np.cumsum(lengths) - lengths
             yield self.ids[token], (self.offsets[token] + np.repeat(begins, sizes)).astype(np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for; a character may span several ids."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
-
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _loaded(content: bytes, split: str) -> ByteBpe:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     return ByteBpe(content, split)
 
 
-def encoded(text: Column, ranks: str, split: str = SPLIT) -> Column:
-    """A struct of the token ids of ``text`` and the character each starts in.
+def encoded(text: Column, ranks: str, split: str = SPLIT, with_bytes: bool = False) -> Column:
+    """A struct of the token ids of ``text`` and the character each starts in; with
+    ``with_bytes`` also of the bytes that the ids decode to.
 
     ``ranks`` is the path of a ``.tiktoken`` file that the driver can read; its
     content travels with the job. A null text counts as empty and has no tokens.
     """
     with open(ranks, "rb") as file:
         content = file.read()
+    fields = StructType([*_ENCODED, StructField("decoded", BinaryType())]) if with_bytes else _ENCODED
 
-    @F.pandas_udf(_ENCODED)
+    @F.pandas_udf(fields)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _loaded(content, split)
         for texts in batches:
             for part in in_parts(texts):
-                yield pd.DataFrame(list(coder.encode(part)), columns=_ENCODED.names)
+                found = coder.encode(part)
+                if with_bytes:
+                    found = ((ids, starts, coder.decode(ids)) for ids, starts in found)
+                yield pd.DataFrame(list(found), columns=fields.names)
 
     ship_package(SparkSession.active())
     return encode.asNondeterministic()(text)
@@ -151,27 +177,28 @@ def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that an array of token ids stands for; null for a null array.
 
     Ids that end inside a character give its first bytes, and joining them with
-    the bytes of the next ids completes it.
+    the bytes of the next ids completes it. Needs no tokenizer.
     """
     with open(ranks, "rb") as file:
         content = file.read()
 
     @F.pandas_udf(BinaryType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _loaded(content, SPLIT)
+        decoder = Decoder(read_ranks(content))
         for rows in batches:
-            yield pd.Series([None if row is None else coder.decode(row) for row in rows], dtype=object)
+            yield pd.Series([None if row is None else decoder.decode(row) for row in rows], dtype=object)
 
     ship_package(SparkSession.active())
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``starts`` of every row of ``docs``.
+def encode_documents(docs: DataFrame, ranks: str, with_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``ids`` and ``starts`` of every row of ``docs``, and ``decoded``
+    with ``with_bytes``. An empty table gives an empty one.
 
     Other columns are ignored, so none can clash; repeated rows stay repeated.
     """
-    return docs.select("doc_id", encoded(F.col("text"), ranks).alias("t")).select("doc_id", "t.*")
+    return docs.select("doc_id", encoded(F.col("text"), ranks, with_bytes=with_bytes).alias("t")).select("doc_id", "t.*")
 
 
 def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
@@ -181,7 +208,7 @@ def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
     the decoded bytes, which equal those of the text. Empty and null texts have
     no tokens and the digests of nothing.
     """
-    tokens = encode_documents(docs, ranks).withColumn("decoded", decoded(F.col("ids"), ranks))
+    tokens = encode_documents(docs, ranks, with_bytes=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

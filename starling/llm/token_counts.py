@@ -25,8 +25,8 @@ from starling.llm.columns import in_parts
 from starling.session import ship_package
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
-#: Distinct chunks of text whose count a worker remembers before it starts anew.
-REMEMBERED = 800_000
+#: Characters of distinct chunks whose counts a worker remembers before it starts anew.
+REMEMBERED = 4_000_000
 
 
 class JsonCounter:
@@ -51,17 +51,20 @@ class JsonCounter:
         )
         self.added = [token["content"] for token in config.get("added_tokens", [])]
         self.known: dict[str, int] = {}
+        self.characters = 0
 
     def count(self, texts: list[str]) -> list[int]:
         whole = [not self.by_chunk or any(token in text for token in self.added) for text in texts]
-        cut = [[] if alone else chunks(text) for text, alone in zip(texts, whole)]
-        if len(self.known) > REMEMBERED:
+        cut = [None if alone else chunks(text) for text, alone in zip(texts, whole)]
+        if self.characters > REMEMBERED:
             self.known.clear()
-        fresh = list(set().union(*cut).difference(self.known))
+            self.characters = 0
+        fresh = list(set().union(*(parts for parts in cut if parts)).difference(self.known))
+        self.characters += sum(map(len, fresh))
         self.known.update(zip(fresh, map(len, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
         return [
-            len(self.tokenizer.encode(text, add_special_tokens=False).ids) if alone else sum(map(self.known.__getitem__, parts))
-            for text, alone, parts in zip(texts, whole, cut)
+            len(self.tokenizer.encode(text, add_special_tokens=False).ids) if parts is None else sum(map(self.known.__getitem__, parts))
+            for text, parts in zip(texts, cut)
         ]
 
 
@@ -120,4 +123,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     ).mode("append").parquet(cache)
 
     rows = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest)
-    return rows.join(stored(), "content").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    lost = F.raise_error(F.lit("the cache lacks the count of a text")).cast("long")
+    counted = rows.join(stored(), "content", "left").withColumn("n_tokens", F.coalesce("n_tokens", lost))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

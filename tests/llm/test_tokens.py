@@ -32,6 +32,28 @@ def test_encoding_equals_the_rank_library_and_decodes_back():
         assert starts.tolist() == [len(coder.decode(ids[:k]).decode(errors="ignore")) for k in range(len(ids))]
 
 
+def test_workers_remember_few_characters_and_no_whole_texts():
+    with open(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        coder = byte_bpe.ByteBpe(file.read())
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), "rb") as file:
+        counter = token_counts.JsonCounter(file.read())
+    for k in range(60):
+        texts = [f"{k} \x1c" + "long text " * 5000, " ".join(f"word{k}x{i}" for i in range(9000))]
+        ids = [ids for ids, _ in coder.encode(texts)]
+        assert [coder.decode(i).decode() for i in ids] == texts
+        counter.count(texts)
+        for cache, most in ((coder.known, byte_bpe.REMEMBERED), (counter.known, token_counts.REMEMBERED)):
+            assert sum(map(len, cache)) < most + 200_000 and max(map(len, cache)) < 20
+
+
+def test_decoding_needs_the_byte_table_alone(docs):
+    path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    ids = byte_bpe.encode_documents(docs(["é漢 one", None, "x" * 1_000_000]), path)
+    found = ids.select("doc_id", byte_bpe.decoded(ids["ids"], path).alias("b")).orderBy("doc_id").collect()
+    assert [bytes(r.b).decode() for r in found] == ["é漢 one", "", "x" * 1_000_000]
+    assert byte_bpe.round_trip_digests(docs([]), path).count() == 0
+
+
 def test_round_trip_of_documents(docs):
     path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
     rows = byte_bpe.round_trip_digests(docs(["one two", None, ""]), path).orderBy("doc_id").collect()
