@@ -30,8 +30,6 @@ THRESHOLD = 0.3
 #: Labelled documents that training uses of each class at most. Their texts are
 #: read whole, as in scoring.
 SAMPLE_PER_CLASS = 1000
-#: Characters of the longest text that training may cut to an excerpt.
-EXCERPTED = 4096
 #: One document in this many is held out, by the CRC-32 of its id.
 FOLDS = 5
 
@@ -111,12 +109,7 @@ def _parts(text: str) -> list[str]:
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 10, batch: int = 16, rate: float = 0.01) -> ByteNet:
-    """Fit a network with Adam; the same input gives the same network.
-
-    One text in five is cut to a short excerpt each time it is used, so that
-    brief documents are learned too. Long texts are not, since an excerpt may
-    lack what makes the whole bad.
-    """
+    """Fit a network with Adam on whole texts; the same input gives the same network."""
     net = ByteNet.fresh()
     order = np.random.default_rng(11)
     net.weights += order.normal(0, 0.3, 2 * FILTERS).astype(np.float32)
@@ -127,10 +120,7 @@ def train(texts: list[str], labels: list[int], epochs: int = 10, batch: int = 16
         mixed = order.permutation(len(texts))
         for at in range(0, len(mixed), batch):
             rows = mixed[at : at + batch]
-            short = order.random(len(rows)) < 0.2
-            lengths = order.integers(4, 200, len(rows))
-            cut = [texts[i][:length] if brief and len(texts[i]) <= EXCERPTED else texts[i] for i, brief, length in zip(rows, short, lengths)]
-            grads = [net.gradient(text, labels[i]) for i, text in zip(rows, cut)]
+            grads = [net.gradient(texts[i], labels[i]) for i in rows]
             step += 1
             for w, m, v, parts in zip(weights, first, second, zip(*grads)):
                 g = sum(parts) / len(rows)
@@ -149,8 +139,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ByteNet:
     """Train on a bounded sample of labelled documents outside the held-out fold.
 
     Of each class the ``SAMPLE_PER_CLASS`` ids with the smallest hashes are
-    used, with their whole texts. Without labels the network scores everything
-    0.5 or near it.
+    used, with their whole texts; of rows that share an id, one text. Without
+    labels the network is left as it starts, and its scores mean nothing.
     """
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).distinct()
     mark = F.xxhash64("doc_id")
@@ -159,8 +149,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ByteNet:
     rows = (
         docs.select("doc_id", text.alias("text"))
         .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-        .select("doc_id", "quality", "text")
-        .limit(4 * SAMPLE_PER_CLASS)
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.quality, row.text))
