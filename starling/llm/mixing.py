@@ -2,23 +2,27 @@
 
 The documents of each source are laid end to end in a shuffled order, and that
 text is repeated until it has the words that the source is to give. It is cut
-into turns of equally many words, only the last of which may be shorter. The
-turns of each source are then spread evenly over the whole mix, so that any
-stretch of it is close to the weights and every source gives exactly its words.
-Everything is DataFrame functions, so it runs inside the JVM.
+into blocks of equally many words, only the last of which may be shorter.
+
+The mix is a row of slots. Each slot has a point of the golden-ratio sequence,
+which fills an interval evenly at every length, and goes to the source in whose
+part of the cumulative weights that point lies. A source's slots are ranked, and
+its blocks fill them in that order. So any stretch of the mix is close to the
+weights. Everything is DataFrame functions, so it runs inside the JVM.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.llm.columns import WORD, kept_table, spare_name
+from starling.llm.columns import WORD, kept_table, position, spare_name
 
-#: Words in a turn.
+#: Words in a block.
 BLOCK = 256
 #: Weights that the sources take in turn, in code point order of their names.
 WEIGHTS = (5, 2, 1)
@@ -26,11 +30,13 @@ WEIGHTS = (5, 2, 1)
 #: source may be used up at most.
 SHARE, MOST = 1.5, 2
 #: Hash ranges that a source's shuffled documents are split over; running sums go
-#: over these first, then inside them. And turns that are laid out together.
-PARTS, STRETCH = 4096, 8192
+#: over these first, then inside them. And slots that are ranked together.
+PARTS, STRETCH = 4096, 1 << 17
 #: Sources that a mix can have; their names and sizes must fit in the driver.
 SOURCES = 100_000
-GOLDEN = (math.sqrt(5) - 1) / 2
+#: The golden-ratio sequence in whole numbers: point i is i * STEP modulo CIRCLE.
+CIRCLE = 1 << 41
+STEP = round(CIRCLE * (math.sqrt(5) - 1) / 2) | 1
 
 
 def targets(sizes: list[int]) -> list[float]:
@@ -54,8 +60,8 @@ def targets(sizes: list[int]) -> list[float]:
 @dataclass
 class Mix:
     """``rows``: each document's source number, size and place in its source's
-    shuffled text; ``schedule``: source number and turn, and where in the mix, from
-    0 to 1, it comes; ``sources``: number, name, words and target of each source,
+    shuffled text; ``schedule``: source number and rank (``turn``) of every slot, and
+    its ``place`` in the mix; ``sources``: number, name, words and target of each source,
     and the target in whole words."""
 
     rows: DataFrame
@@ -108,14 +114,29 @@ def mix(docs: DataFrame) -> Mix:
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
-    """Each source's turns and their places in the mix. Sources start at different
-    points of their first interval, so that equal ones do not come all at once."""
-    turns = sources.filter("due > 0").select("number", F.ceil(F.col("due") / BLOCK).alias("turns"))
-    stretches = turns.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1, F.lit(STRETCH).cast("long"))))
-    last = F.least(F.col("first") + STRETCH, "turns") - 1
-    spread = stretches.repartition("number", "first").withColumn("turn", F.explode(F.sequence("first", last)))
-    point = F.col("number") * F.lit(GOLDEN) + 0.5
-    return spread.select("number", "turn", ((F.col("turn") + point - F.floor(point)) / F.col("turns")).alias("place"))
+    """The slots of the mix, ranked per source.
+
+    A source's part of the circle is as wide as its share of all blocks. Any n
+    consecutive points leave no gap of twice the n-th part of the circle, so twice
+    as many slots as blocks are enough for every source to place its own; slots
+    that are left over stay empty.
+    """
+    blocks = [(r.number, -(-r.due // BLOCK)) for r in sources.orderBy("number").collect() if r.due]
+    if not blocks:
+        return sources.sparkSession.createDataFrame([], "number int, turn long, place long")
+    total = sum(n for _, n in blocks)
+    ends = [CIRCLE * end // total for end in accumulate(n for _, n in blocks)]
+    i = F.col("id")
+    high = F.shiftright(i, 20) * F.lit((STEP << 20) % CIRCLE)  # in two steps, so that no product overflows
+    point = F.pmod(high + i.bitwiseAND(F.lit((1 << 20) - 1)) * F.lit(STEP), F.lit(CIRCLE))
+    listed = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")  # one literal
+    source = F.get(listed(number for number, _ in blocks), position(listed(ends), point, len(ends))).cast("int")
+    slots = sources.sparkSession.range(2 * total).select(i.alias("place"), source.alias("number"), F.floor(i / STRETCH).alias("stretch"))
+    counts = slots.groupBy("number", "stretch").agg(F.count("*").alias("n"))
+    counts = counts.select("number", "stretch", _before(counts, [], "number", ["stretch"], "n").alias("earlier"))
+    inside = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("place")) - 1
+    ranked = slots.withColumn("inside", inside).join(counts, ["number", "stretch"])
+    return ranked.select("number", (F.col("earlier") + F.col("inside")).alias("turn"), "place")
 
 
 def taken_pieces(mixed: Mix) -> DataFrame:
@@ -144,12 +165,17 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it does, with all
-    their columns. A document that is taken in part counts if half of it or more
-    is; rows that share an id are taken equally often."""
-    copies = F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies")
-    taken = words_taken(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(copies).filter("copies > 0")
-    name = spare_name(docs, "copy")
-    taken = taken.select("mixed_id", F.sequence(F.lit(1), F.col("copies")).alias("copies"))
+    """The rows of ``docs`` that the mix takes, each as often as it does and where it
+    begins in the mix, with all their columns.
+
+    A document of which only a part is taken comes whole, which adds less than one
+    document to each source. Rows that share an id are taken equally often.
+    """
+    begins = taken_pieces(mix(docs)).filter("first_word = 0").groupBy("doc_id", "number", "begin")
+    places = begins.agg(F.sort_array(F.collect_list("place")).alias("places"))  # MOST at most
+    most = F.max(F.struct(F.size("places"), "places")).alias("most")
+    taken = places.groupBy(F.col("doc_id").alias("mixed_id")).agg(most).select("mixed_id", F.explode("most.places").alias("mixed_at"))
+    name = spare_name(docs, "place")
     columns = [docs[c] for c in docs.columns]
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).select(*columns, F.explode(taken["copies"]).alias(name)).drop(name)
+    found = docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).select(*columns, taken["mixed_at"].alias(name))
+    return found.orderBy(name).drop(name)

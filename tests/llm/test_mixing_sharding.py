@@ -1,3 +1,4 @@
+import bisect
 import itertools
 import random
 import zlib
@@ -32,7 +33,41 @@ def test_small_sources_give_their_share(docs):
     table = docs([" ".join(["w"] * size) for size in sizes], sources)
     rows = mixing.words_taken(table).collect()
     assert len(rows) == len(sizes) and all(r.taken == round(r.target) > 0 for r in rows)
-    assert {r.source for r in mixing.mixed_documents(table).collect()} >= {sources[r.doc_id] for r in rows if 2 * r.taken >= r.size + 1}
+    assert {r.source for r in mixing.mixed_documents(table).collect()} == set(sources.values())
+
+
+def test_slots_equal_a_schedule_made_one_by_one(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 16)
+    sizes = [9000, 30, 2500, 700, 0, 5000]
+    mixed = mixing.mix(docs([" ".join(["w"] * size) for size in sizes], dict(enumerate("abcdef"))))
+    blocks = [-(-r.due // mixing.BLOCK) for r in mixed.sources.orderBy("number").collect()]
+    ends = [mixing.CIRCLE * end // sum(blocks) for end in itertools.accumulate(blocks)]
+    ranks, expected = [0] * len(blocks), []
+    for place in range(2 * sum(blocks)):
+        number = sum(end <= place * mixing.STEP % mixing.CIRCLE for end in ends)
+        expected.append((number, ranks[number], place))
+        ranks[number] += 1
+    assert sorted(mixed.schedule.select("number", "turn", "place").collect()) == sorted(expected)
+    assert all(rank >= n for rank, n in zip(ranks, blocks))
+
+
+def test_every_source_gets_its_slots_however_small():
+    pick = random.Random(8)
+    for _ in range(300):
+        blocks = [pick.choice([1, 1, 2, 3, 50, 2000]) for _ in range(pick.randint(1, 60))]
+        total = sum(blocks)
+        ends = [mixing.CIRCLE * end // total for end in itertools.accumulate(blocks)]
+        slots = [0] * len(blocks)
+        for place in range(2 * total):
+            slots[bisect.bisect_right(ends, place * mixing.STEP % mixing.CIRCLE)] += 1
+        assert all(slot >= n for slot, n in zip(slots, blocks))
+
+
+def test_documents_come_in_the_order_of_the_mix(docs):
+    texts = [f"{k} " * 256 for k in range(40)]
+    found = mixing.mixed_documents(docs(texts, {k: "ab"[k // 20] for k in range(40)})).collect()
+    shares = [sum(r.source == "a" for r in found[at : at + 12]) for at in range(0, 48, 12)]
+    assert len(found) == 60 and all(6 <= share <= 9 for share in shares[:3])
 
 
 def test_too_many_sources_are_an_error(docs, monkeypatch):
