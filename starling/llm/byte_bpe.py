@@ -59,17 +59,18 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Decoder:
-    """Turns token ids back into bytes: their printable characters are joined,
-    and the byte table is read in reverse."""
+    """Turns token ids back into bytes: reading the byte table in reverse gives the
+    bytes of each token's printable characters, once, and those of the ids are joined."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         table = byte_characters()
         self.written = {rank: "".join(table[b] for b in token) for token, rank in ranks.items()}
-        self.byte_of = str.maketrans({character: b for b, character in enumerate(table)})
+        byte_of = {character: b for b, character in enumerate(table)}
+        self.bytes_of = {rank: bytes(map(byte_of.__getitem__, token)) for rank, token in self.written.items()}
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for; a character may span several ids."""
-        return "".join(map(self.written.__getitem__, ids.tolist())).translate(self.byte_of).encode("latin-1")
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
 class ByteBpe(Decoder):
