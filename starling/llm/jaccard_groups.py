@@ -175,11 +175,16 @@ def _ask_groups(known: DataFrame, full: DataFrame) -> DataFrame:
     placed = kept_table(placed.select("node", "component", "team", "group", "tokens", "ask", "hits"), "placed")
     entry = F.struct("team", "group")
     matrix = placed.select(F.explode("tokens").alias("token"), entry.alias("entry")).groupBy("token").agg(F.collect_set("entry").alias("entries"))
-    asked = placed.select("node", "team", "hits", F.explode("ask").alias("token")).join(matrix, "token")
+    # Documents of one group ask together, each shingle once, so that a family of
+    # copies does not look up the same shingles for every copy.
+    asks = placed.select("team", F.col("group").alias("from"), "hits", F.explode("ask").alias("token")).distinct().join(matrix, "token")
     # Each pair of teams is compared from one side.
     others = F.filter("entries", lambda e: e["team"] < F.col("team"))
-    found = asked.select("node", "hits", F.explode(others).alias("entry")).groupBy("node", "hits", "entry.group").count()
-    asked = kept_table(found.filter(F.col("count") >= F.col("hits")).select("node", "group"), "asked")
+    met = asks.select("from", "hits", "token", F.explode(others["group"]).alias("group")).groupBy("from", "hits", "group")
+    met = met.agg(F.collect_list("token").alias("held")).filter(F.size("held") >= F.col("hits"))
+    # Of the groups that they find together, each opens those that hold enough of its own.
+    asked = placed.select("node", F.col("group").alias("from"), "hits", "ask").join(met, ["from", "hits"])
+    asked = kept_table(asked.filter(F.size(F.array_intersect("ask", "held")) >= F.col("hits")).select("node", "group"), "asked")
 
     parts = asked.groupBy("group").agg(F.ceil(F.count("*") / ASKING).alias("parts"))
     sets = full.select("node", "shingles")
