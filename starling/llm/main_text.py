@@ -1,12 +1,15 @@
 """The main text of web pages, by a linear-chain conditional random field.
 
-A page is a sequence of leaf blocks. Each has features of its ancestor elements
-and of its text; the field weighs them together with which label follows which,
-and Viterbi decoding gives the best labelling of the whole page.
+A page is a sequence of leaf blocks. Each has features of its ancestor elements,
+of its text, and of its place: where it stands to the element that holds most of
+the page's prose, whether it is one of several alike, and what its neighbours are.
+The field weighs them together with which label follows which, and Viterbi
+decoding gives the best labelling of the whole page.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +21,47 @@ from starling.llm.page_blocks import Block, labelled_pages, read_blocks
 from starling.session import ship_package
 
 
-def features(block: Block) -> set[str]:
-    """What the field sees of a block."""
+def features(blocks: list[Block]) -> list[set[str]]:
+    """What the field sees of each block of a page."""
+    own = [_own_features(block) for block in blocks]
+    seen = [mine | place for mine, place in zip(own, _places(blocks))]
+    for at, now in enumerate(seen):
+        for side, other in (("before", at - 1), ("after", at + 1)):
+            if 0 <= other < len(own):
+                now |= {f"{side}: {f}" for f in own[other] & {"mostly links", "ends a sentence"}}
+            else:
+                now.add(f"{side}: nothing")
+    return seen
+
+
+def _places(blocks: list[Block]) -> list[set[str]]:
+    """Where each block stands in the page's structure, whatever its parts are called.
+
+    The core is the innermost element that holds most of the page's prose, that
+    is, of its sentences outside links.
+    """
+    prose, alike = Counter(), defaultdict(set)
+    for block in blocks:
+        weight = len(block.text) - block.linked if block.text[-1] in ".!?" else 0
+        for depth, element in enumerate(block.elements[:-1]):
+            prose[element] += weight
+            if depth:
+                alike[block.elements[depth - 1], block.path[depth]].add(element)
+    whole = max(prose.values(), default=0)
+    core = max((element for element, held in prose.items() if 2 * held > whole), default=0)
+    found, reached = [], False
+    for block in blocks:
+        inside = core in block.elements
+        reached |= inside
+        depth = len(block.elements) - 1 - block.elements.index(core) if inside else 0
+        place = {f"{min(depth, 4)} below the core" if inside else "behind the core" if reached else "ahead of the core"}
+        if any(len(alike[block.elements[d - 1], block.path[d]]) > 1 for d in range(1, len(block.path) - 1)):
+            place.add("one of several alike")
+        found.append(place)
+    return found
+
+
+def _own_features(block: Block) -> set[str]:
     words = block.text.count(" ") + 1
     seen = {"any", f"length {min(words.bit_length(), 7)}", f"in {block.path[-1][0] if block.path else ''}"}
     seen |= {f"below {tag}" for tag, _ in block.path} | {f"named {name}" for _, names in block.path for name in names}
@@ -41,7 +83,7 @@ class Field:
     turns: np.ndarray
 
     def scores(self, blocks: list[Block]) -> np.ndarray:
-        known = [[self.index[f] for f in sorted(features(block)) if f in self.index] for block in blocks]
+        known = [[self.index[f] for f in sorted(seen) if f in self.index] for seen in features(blocks)]
         return np.array([self.weights[row].sum(0) for row in known])
 
     def decode(self, blocks: list[Block]) -> list[int]:
@@ -65,20 +107,23 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return top + np.log(np.exp(values - np.expand_dims(top, axis)).sum(axis))
 
 
-def train(pages: list[tuple[list[Block], list[int]]], rounds: int = 80, rate: float = 0.1, decay: float = 0.002) -> Field:
+def train(pages: list[tuple[list[Block], list[int]]], rounds: int = 150, rate: float = 0.1, decay: float = 0.0005) -> Field:
     """Fit a field to labelled pages by the gradient of their log-likelihood.
 
     All pages are handled at once: position t of every page that is long enough.
+    Features that fewer than three pages have are left out.
     """
     pages = sorted(((b, y) for b, y in pages if b), key=lambda page: -len(page[0]))
-    names = sorted({f for blocks, _ in pages for block in blocks for f in features(block)})
+    known = [features(blocks) for blocks, _ in pages]
+    spread = Counter(f for page in known for f in set().union(*page))
+    names = sorted(f for f, count in spread.items() if count > 2)
     index = {name: k for k, name in enumerate(names)}
     longest = len(pages[0][0])
     seen = np.zeros((longest, len(pages), len(names)), np.float32)
     truth = np.zeros((longest, len(pages)), int)
-    for p, (blocks, labels) in enumerate(pages):
-        for t, block in enumerate(blocks):
-            seen[t, p, [index[f] for f in features(block)]] = 1
+    for p, (_, labels) in enumerate(pages):
+        for t, held in enumerate(known[p]):
+            seen[t, p, [index[f] for f in held if f in index]] = 1
         truth[: len(labels), p] = labels
     alive = [sum(len(blocks) > t for blocks, _ in pages) for t in range(longest)]  # pages are sorted by length
     weights, turns = np.zeros((len(names), 2)), np.zeros((2, 2))
@@ -108,6 +153,11 @@ def train(pages: list[tuple[list[Block], list[int]]], rounds: int = 80, rate: fl
     return Field(index, weights, turns)
 
 
+def usual_field() -> Field:
+    """A field for any site: half of its sample pages have telling names, half have not."""
+    return train(labelled_pages() + labelled_pages(seed=6, renamed=True))
+
+
 def extract(html: str, field: Field) -> str:
     """The main text of one page: its blocks in order, a line each."""
     blocks = read_blocks(html)
@@ -131,5 +181,5 @@ def extract_pages(pages: DataFrame, field: Field | None = None) -> DataFrame:
     Whole pages are read. Without a ``field`` one is trained on the sample pages.
     Other columns are ignored, so none can clash; repeated rows stay repeated.
     """
-    texts = pages.select("page_id", "url", main_text(F.col("html"), field or train(labelled_pages())).alias("text"))
+    texts = pages.select("page_id", "url", main_text(F.col("html"), field or usual_field()).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,31 +24,34 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 @dataclass
 class Block:
     """One leaf block: its text, its elements from the outside in as (tag, words
-    of class, id and role), and how many characters are links."""
+    of class, id and role), how many characters are links, and the number of each
+    of its elements in the page."""
 
     text: str
     path: list[tuple[str, tuple[str, ...]]]
     linked: int
+    elements: list[int]
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.path: list[tuple[str, tuple[str, ...]]] = []
+        self.elements: list[int] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.hidden = 0
+        self.linked = self.hidden = self.opened = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, list(self.path), self.linked))
+            self.blocks.append(Block(text, list(self.path), self.linked, list(self.elements)))
         self.parts, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
         if any(tag in BLOCKS for tag, _ in self.path[depth:]):
             self.flush()
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.path[depth:])
-        del self.path[depth:]
+        del self.path[depth:], self.elements[depth:]
 
     def _end_head(self) -> None:
         """Close a head that is the innermost open element; its end tag may be left out."""
@@ -75,6 +78,8 @@ class _Reader(HTMLParser):
         if tag not in VOID:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             self.path.append((tag, tuple(re.findall(r"[a-z]+", names.lower()))))
+            self.opened += 1
+            self.elements.append(self.opened)
             self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,11 +128,14 @@ _OTHERS = [
 _BODIES = ["<p>{0}</p>", "<p>{0}</p>", "<p>{0}", "<p>{0}<br>{0}</p>", "<div>{0}</div>", "<ul><li>{0}</li><li>{0}</li></ul>", "<h2>{0}</h2>", "<blockquote>{0}</blockquote>", "<p><b>{0}</b></p>", "<pre>{0}</pre>"]
 
 
-def labelled_pages(count: int = 300, seed: int = 5) -> list[tuple[list[Block], list[int]]]:
+def labelled_pages(count: int = 300, seed: int = 5, renamed: bool = False) -> list[tuple[list[Block], list[int]]]:
     """Sample pages as blocks with labels, 1 for the article's own text.
 
     The pages are put together from the markup above in ever new ways, with
     filler words; article texts carry a mark that gives the label and is removed.
+    ``renamed`` pages call their classes and ids by meaningless words, new ones on
+    each page, so that only the structure and the texts tell the parts apart. Their
+    articles are never very short, as nothing would tell those from what is around.
     """
     pick = random.Random(seed)
     syllables = ["la", "ren", "to", "mi", "sha", "ver", "un", "est", "ko", "di"]
@@ -142,12 +150,16 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[tuple[list[Block], l
 
     pages = []
     for _ in range(count):
-        body = [filled("<h1>{0}</h1>", "\x02")] + [filled(pick.choice(_BODIES), "\x02") for _ in range(pick.randint(0, 12))]
+        body = [filled("<h1>{0}</h1>", "\x02")] + [filled(pick.choice(_BODIES), "\x02") for _ in range(pick.randint(4 if renamed else 0, 12))]
         for _ in range(pick.choice([0, 0, 1, 2])):  # inside the article's element
             body.insert(pick.randint(1, len(body)), filled(pick.choice(_OTHERS)))
         around = [filled(pick.choice(_OTHERS)) for _ in range(pick.randint(1, 7))]
         around.insert(pick.randint(0, len(around)), pick.choice(_FRAMES).replace("{0}", "".join(body)))
-        blocks = read_blocks("<html><body>" + "".join(around) + "</body></html>")
+        html = "".join(around)
+        if renamed:
+            names = {name: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for name in sorted(set(re.findall(r'(?:class|id)="([^"]*)"', html)))}
+            html = re.sub(r'(class|id)="([^"]*)"', lambda found: f'{found[1]}="{names[found[2]]}"', html)
+        blocks = read_blocks(f"<html><body>{html}</body></html>")
         labels = [int("\x02" in block.text) for block in blocks]
         for block in blocks:
             block.text = block.text.replace("\x02", "")

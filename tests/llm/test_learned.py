@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -52,6 +53,43 @@ def test_field_labels_unseen_pages():
     assert right >= 0.97 * sum(len(labels) for _, labels in pages)
 
 
+@pytest.fixture(scope="module")
+def field():
+    return main_text.usual_field()
+
+
+def test_field_needs_no_telling_names(field):
+    pages = labelled_pages(100, seed=78, renamed=True)
+    right = sum(a == b for blocks, labels in pages for a, b in zip(field.decode(blocks), labels))
+    assert right >= 0.95 * sum(len(labels) for _, labels in pages)
+
+
+@pytest.mark.parametrize("frame", ["article", "div"])
+@pytest.mark.parametrize(
+    "other",
+    [
+        '<div class="disqus"><div><p>Nice one, thank you!</p></div><div><p>I do not agree at all.</p></div></div>',
+        '<div class="responses"><p>Nice one, thank you!</p></div>',
+        '<div class="gdpr"><p>We use cookies to make this site better.</p></div>',
+        '<div id="bottom">Copyright 2020 The paper.</div>',
+    ],
+)
+def test_parts_with_unknown_names_are_left_out(field, frame, other):
+    # The page is made up for this test.
+    lines = ["A day in town", "Salt and pepper were sold out before noon, said the grocer.", "The market closed at four, as always, and people went home."]
+    article = f"<{frame}><h1>{lines[0]}</h1><p>{lines[1]}</p><p>{lines[2]}</p></{frame}>"
+    for body in (article + other, other + article):
+        assert main_text.extract(f"<html><body><nav><a href=/>Home</a></nav>{body}</body></html>", field) == "\n".join(lines)
+
+
+def test_decoding_equals_trying_all_labellings(field):
+    for blocks, _ in labelled_pages(60, seed=79):
+        blocks = blocks[:9]
+        scores, at = field.scores(blocks), range(len(blocks))
+        total = lambda labels: sum(scores[k, labels[k]] for k in at) + sum(field.turns[a, b] for a, b in zip(labels, labels[1:]))
+        assert total(field.decode(blocks)) == pytest.approx(max(map(total, product((0, 1), repeat=len(blocks)))))
+
+
 def test_every_form_of_a_line_break_parts_words():
     for tag in ("<br>", "<br/>", "<br />"):
         assert [block.text for block in read_blocks(f"<p>one{tag}two</p>")] == ["one two"]
