@@ -86,6 +86,11 @@ WORDINGS = [
     ("LGPL-2.1", "version 2.1 of the GNU Lesser General Public License"),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("LGPL-3.0", "version 3 of the GNU Lesser General Public License"),
+    ("CC-BY-3.0", "under CC BY 3.0"),
+    ("CC-BY-4.0", "under CC BY 4.0"),
+    ("MIT", "distributed under MIT"),
+    ("MIT", "licensed under MIT"),
+    ("MIT", "released under MIT"),
     ("MIT", "or MIT license at your option"),
     ("MIT", "is MIT licensed"),
     ("MIT", "The MIT License (MIT)"),
@@ -106,7 +111,7 @@ def _templates() -> tuple[tuple[str, str], ...]:
         titles = product(*(spelled[part] for part in kind.split("-")))
         found += [(f"CC-{kind}", f"Creative Commons {' '.join(title)}") for title in titles]
         found += [(f"CC-{kind}", f"creativecommons.org/licenses/{kind}"), (f"CC-{kind}", f"SPDX-License-Identifier: CC-{kind}")]
-        found += [(f"CC-{kind}", f"CC {kind}")] if kind != "BY" else []
+        found += [(f"CC-{kind}", f"{lead}CC {kind}") for lead in ("", *(f"{lead} " for lead in LEADS))] if kind != "BY" else []
     found += [(name, text.replace("License", "Licence").replace("license", "licence")) for name, text in found]
     once = {(name, *Scanner.words(text)): (name, text) for name, text in found}
     return (*once.values(), *FULL_TEXTS.items())

@@ -143,6 +143,17 @@ def test_usual_wordings_headers_and_full_texts_are_found(docs):
     assert [[m.name for m in r.licenses] for r in rows] == list(wordings.values())
 
 
+def test_short_wordings_name_one_licence():
+    scan = licenses.Scanner(licenses.TEMPLATES).scan
+    wordings = {
+        "The code is licensed under MIT, see there.": ["MIT"],
+        "All texts are published under CC BY 4.0 by the town.": ["CC-BY-4.0"],
+        "Photos are available under CC-BY-SA 3.0 only.": ["CC-BY-SA-3.0"],
+        "She taught at MIT under a grant.": [],
+    }
+    assert {text: [name for name, _, _ in scan(text)] for text in wordings} == wordings
+
+
 def test_every_place_of_a_notice_is_reported():
     scan = licenses.Scanner(licenses.TEMPLATES).scan
     notice, full = "Released under the MIT License.", FULL_TEXTS["ISC"]
