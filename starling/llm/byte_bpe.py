@@ -28,7 +28,9 @@ from starling.session import ship_package
 #: The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of distinct chunks that a worker remembers before it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 5_000_000
+#: New chunks that are encoded as one text.
+TOGETHER = 2048
 #: Python counts these as white space, the split pattern does not.
 _ODD = "\x1c\x1d\x1e\x1f"
 
@@ -67,6 +69,9 @@ class Decoder:
         self.written = {rank: "".join(table[b] for b in token) for token, rank in ranks.items()}
         byte_of = {character: b for b, character in enumerate(table)}
         self.bytes_of = {rank: bytes(map(byte_of.__getitem__, token)) for rank, token in self.written.items()}
+        self.widths = np.zeros(max(self.bytes_of, default=-1) + 1, np.int64)
+        for rank, token in self.bytes_of.items():
+            self.widths[rank] = len(token)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for; a character may span several ids."""
@@ -102,25 +107,36 @@ class ByteBpe(Decoder):
         self._forget()
 
     def _forget(self) -> None:
-        """Known chunks by number, and arrays by chunk and by token of a chunk."""
+        """Known chunks by number, the tokens that each has, and all their ids."""
         self.known: dict[str, int] = {}
         self.characters = 0
-        self.lengths = self.sizes = self.ids = self.offsets = np.empty(0, np.int32)
-
-    def _learn(self, fresh: list[str]) -> None:
-        """Remember ids and character offsets of new chunks."""
-        coded = self.tokenizer.encode_batch(fresh)
-        ids, offsets = [], []
-        for found in coded:
-            ids += found.ids
-            offsets += [start for start, _ in found.offsets]
-        self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-        self.characters += sum(map(len, fresh))
-        more = (list(map(len, fresh)), list(map(len, coded)), ids, offsets)
-        old = (self.lengths, self.sizes, self.ids, self.offsets)
-        self.lengths, self.sizes, self.ids, self.offsets = (
-            np.concatenate([a, np.array(b, np.int32)]) for a, b in zip(old, more)
-        )
+        self.sizes = self.ids = np.empty(0, np.int32)
+
+    def _learn(self, fresh: set[str]) -> None:
+        """Remember the ids of new chunks.
+
+        Chunks that go from white space to other characters stay apart when they
+        follow each other, so many are encoded as one text. The bytes of its
+        tokens tell where each chunk ends.
+        """
+        joined = [chunk for chunk in fresh if chunk[0].isspace() and not chunk.isspace()]
+        alone = list(fresh.difference(joined))
+        texts = ["".join(joined[at : at + TOGETHER]) for at in range(0, len(joined), TOGETHER)] + alone
+        ids = np.concatenate([np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(texts)])
+        new = joined + alone
+        ends = np.cumsum([len(chunk.encode()) for chunk in new])
+        tokens = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.characters += sum(map(len, new))
+        self.sizes = np.concatenate([self.sizes, np.diff(tokens, prepend=0).astype(np.int32)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
+        """The character of ``text`` that each of its tokens starts in."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1  # of each byte
+        widths = self.widths[ids]
+        return character[np.cumsum(widths) - widths]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Of each text the token ids, and the character that each token starts in."""
@@ -128,19 +144,16 @@ class ByteBpe(Decoder):
         if self.characters > REMEMBERED:
             self._forget()
         if fresh := set().union(*(parts for parts in cut if parts)).difference(self.known):
-            self._learn(list(fresh))
+            self._learn(fresh)
         first = np.cumsum(self.sizes) - self.sizes  # of each chunk's tokens
         for text, parts in zip(texts, cut):
             if parts is None:
-                found = self.tokenizer.encode(text)
-                yield np.array(found.ids, np.int32), np.array([start for start, _ in found.offsets], np.int32)
-                continue
-            chunk = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-            sizes, lengths = self.sizes[chunk], self.lengths[chunk]
-            ends = np.cumsum(sizes)
-            token = np.repeat(first[chunk] - (ends - sizes), sizes) + np.arange(sizes.sum())
-            begins = np.cumsum(lengths) - lengths
-            yield self.ids[token], (self.offsets[token] + np.repeat(begins, sizes)).astype(np.int32)
+                ids = np.array(self.tokenizer.encode(text).ids, np.int32)
+            else:
+                chunk = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+                sizes = self.sizes[chunk]
+                ids = self.ids[np.repeat(first[chunk] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+            yield ids, self.starts(text, ids)
 
 
 @lru_cache(maxsize=2)
