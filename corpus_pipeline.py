@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` holds the Parquet tables
 that the documents come from, and returns the documents for the next one.
+
+Null, empty and very short texts go in the first stage. Of equal or nearly equal
+texts the one with the smallest ``doc_id`` stays. Extra columns are carried along,
+whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
