@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans import star
-from starling.session import work_location
+from starling.session import stored, work_location
 from starling.sources.tables import LOAD_ORDER, SONGPLAYS, read_table
 from starling.sources.warehouse import Warehouse
 
@@ -38,14 +38,6 @@ def earlier_load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: computed once, the
-    same however often it is read, and safe from the loss of executors."""
-    path = work_location(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def new_warehouse(spark: SparkSession, label: str, target: str | None = None) -> Warehouse:
     return Warehouse(spark, target or work_location(spark, label))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators.joins import broadcast_if_small
-from starling.session import work_location
+from starling.session import stored
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -41,16 +41,15 @@ def split_lines(files: DataFrame, path_col: str = "path", text_col: str = "body"
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """Every line of every log file under ``folder``, recursively: file_path,
-    line_no (from 1) and line.
+def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.{json,json.gz}") -> DataFrame:
+    """Every line of every log file under ``folder``, compressed or not, recursively:
+    file_path, line_no (from 1) and line.
 
     A large file is read by many tasks, a range of bytes each. The first pass keeps
     the lines with their place inside their range; adding the lines of the file's
     earlier ranges, one number per range, gives their numbers in the second.
     """
-    stored = work_location(spark, "log-lines")
-    (
+    read = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .option("lineSep", "\n")
@@ -61,9 +60,8 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.json") ->
             F.monotonically_increasing_id().alias("place"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        .write.parquet(stored)
     )
-    lines = spark.read.parquet(stored)
+    lines = stored(read, "log-lines")
     ranges = lines.groupBy("file_path", "start").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
     earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("file_path", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))

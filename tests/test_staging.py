@@ -312,3 +312,17 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_root):
     found = {name: sorted((r.line_no, r.line) for r in rows if r.file_path.endswith(f"{name}.json")) for name in texts}
     assert found["a"] == list(enumerate(texts["a"].splitlines(), 1))
     assert found["b"] == [(1, "one"), (2, ""), (3, ""), (4, "four")] and found["c"] == [(1, "")] and found["d"] == []
+
+
+def test_staging_keeps_only_the_table_itself(spark, tmp_root):
+    import gzip
+
+    # Log lines made up for the test, in a compressed file.
+    os.makedirs(f"{tmp_root}/in/2018")
+    with gzip.open(f"{tmp_root}/in/2018/events.json.gz", "wt") as f:
+        f.write('{"artist": "A", "length": 10.9, "ts": 5}\n{"page": "Home"}\n')
+    lines = read_log_lines(spark, f"{tmp_root}/in")
+    assert sorted((r.line_no, r.line[2:6]) for r in lines.collect()) == [(1, "arti"), (2, "page")]
+    rows = S.stage_lines_or_fail(Warehouse(spark, f"{tmp_root}/staging"), lines)
+    assert sorted((r.artist_name or "", r.length, r.page) for r in rows.collect()) == [("", None, "Home"), ("A", 10, None)]
+    assert rows.inputFiles() and all("/staging/staging_events/" in f for f in rows.inputFiles())
