@@ -45,7 +45,7 @@ def reload_days(wh: Warehouse, staging_events: DataFrame, days: list[dt.date]) -
     in_log = _within(F.col("ts"), days, lambda day: F.lit((day - dt.date(1970, 1, 1)).days * DAY_MS))
     in_fact = _within(F.col("start_time"), days, lambda day: F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))
     plays = star.resolve_plays(staging_events.where(in_log), wh.read("songs"), wh.read("artists"))
-    plays, last = star.with_next_play_ids(wh, stored(plays, "reloaded-plays"))
+    plays, last = star.with_next_play_ids(wh, plays)
 
     def per_day(rows: DataFrame) -> dict[dt.date, int]:
         return {r.day: r.n for r in rows.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
