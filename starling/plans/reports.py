@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.numeric import truncate_whole
+from starling.operators.distinct import distinct_rows, row_hash
 from starling.operators.joins import broadcast_if_small
 from starling.functions.text import listener_state, platform_of
 from starling.functions.time import epoch_ms_to_date, month_start, week_start
@@ -263,16 +264,16 @@ FROM listen_events GROUP BY 1
 """
 
 
-def _distinct_plays(log: DataFrame) -> DataFrame:
-    return log.where(next_song() & F.col("ts").isNotNull()).distinct()
+def _distinct_plays(log: DataFrame, *kept: str | Column) -> DataFrame:
+    return distinct_rows(log.where(next_song() & F.col("ts").isNotNull()), *kept)
 
 
 def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of event: distinct signed-in listeners and song plays
     (exact repeats once; plays by '' users included)."""
     return (
-        _distinct_plays(_log(spark, root))
-        .groupBy(epoch_ms_to_date("ts").alias("day"))
+        _distinct_plays(_log(spark, root), epoch_ms_to_date("ts").alias("day"), "user_id")
+        .groupBy("day")
         .agg(_signed_in_distinct().alias("listeners"), F.count(F.lit(1)).alias("plays"))
     )
 
@@ -288,8 +289,8 @@ GROUP BY 1
 def listening_hours_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Plays and hours of music (logged lengths) per UTC month and level."""
     return (
-        _distinct_plays(_log(spark, root))
-        .groupBy(month_start(epoch_ms_to_date("ts")).alias("month"), "level")
+        _distinct_plays(_log(spark, root), month_start(epoch_ms_to_date("ts")).alias("month"), "level", "length")
+        .groupBy("month", "level")
         .agg(F.count(F.lit(1)).alias("plays"), (F.sum("length") / 3600.0).alias("hours"))
     )
 
@@ -303,8 +304,15 @@ GROUP BY 1, 2
 
 
 def duplicate_events_report(spark: SparkSession, root: str) -> DataFrame:
-    """Events logged more than once: the 18 columns and the number of copies."""
+    """Events logged more than once: the 18 columns and the number of copies.
+
+    Copies share a hash, so events whose hash occurs once are left out before the
+    others are compared in full.
+    """
     log = _log(spark, root)
+    mark = row_hash(log.columns, 1).alias("_mark")
+    repeated = log.select(mark).groupBy("_mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_mark")
+    log = log.select("*", mark).join(broadcast_if_small(repeated), "_mark", "left_semi").drop("_mark")
     return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
@@ -315,7 +323,7 @@ SELECT *, count(*) AS copies FROM listen_events GROUP BY ALL HAVING count(*) > 1
 
 def user_activity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per signed-in user: events, plays, distinct songs, sessions, first and last ts."""
-    log = _log(spark, root).distinct().where(signed_in())
+    log = distinct_rows(_log(spark, root).where(signed_in()), "user_id", "page", "artist_name", "song", "session_id", "ts")
     song = F.when(next_song() & F.col("artist_name").isNotNull() & F.col("song").isNotNull(),
                   F.struct("artist_name", "song"))
     return log.groupBy("user_id").agg(
@@ -341,7 +349,7 @@ GROUP BY user_id
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per (user_id, session_id): events, plays, distinct songs, span."""
-    log = _log(spark, root).distinct().where(F.col("user_id").isNotNull())
+    log = distinct_rows(_log(spark, root).where(F.col("user_id").isNotNull()), "user_id", "page", "artist_name", "song", "session_id", "ts")
     song = F.when(next_song() & F.col("artist_name").isNotNull() & F.col("song").isNotNull(),
                   F.struct("artist_name", "song"))
     return (
@@ -370,9 +378,8 @@ GROUP BY user_id, session_id
 
 def repeat_listens(spark: SparkSession, root: str, at_least: int = 3) -> DataFrame:
     """(user, artist, song) triples a signed-in user played at least three times."""
-    log = _log(spark, root).distinct().where(
-        next_song() & signed_in() & F.col("artist_name").isNotNull() & F.col("song").isNotNull()
-    )
+    plays = next_song() & signed_in() & F.col("artist_name").isNotNull() & F.col("song").isNotNull()
+    log = distinct_rows(_log(spark, root).where(plays), "user_id", "artist_name", "song")
     return (
         log.groupBy("user_id", "artist_name", "song")
         .agg(F.count(F.lit(1)).alias("plays"))
@@ -403,10 +410,9 @@ def churned_users(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("ts").alias("churn_ts"))
     )
-    plays = log.where(next_song()).distinct().select("user_id", F.col("ts").alias("play_ts"))
+    plays = log.where(next_song()).join(broadcast_if_small(churn), "user_id").where(F.col("ts") < F.col("churn_ts"))
     before = (
-        plays.join(broadcast_if_small(churn), "user_id")
-        .where(F.col("play_ts") < F.col("churn_ts"))
+        distinct_rows(plays, "user_id")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("plays_before"))
     )
