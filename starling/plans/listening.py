@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starling.operators.distinct import distinct_rows
 from starling.operators.history import empty_history, merge_level_history
+from starling.operators.joins import BROADCAST_LIMIT, measured
+from starling.operators.keys import with_packed_ids
 from starling.operators.sequence import number_sessions, previous_in_order
 from starling.plans.reports import next_song, signed_in
-from starling.session import checkpoint_dir, work_location
+from starling.session import stored, work_location
 from starling.sources.tables import read_table
 from starling.sources.warehouse import Warehouse
 
@@ -96,17 +99,11 @@ def inactivity_sessions(log: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     starts after ``idle_ms`` or more without events. Exact repeats count once.
 
     The log is first reduced to one row per (user, instant) with the number of
-    distinct events there, and that compact table is checkpointed, so the
+    distinct events there, and that compact table is stored, so the
     sessionization's several passes read it instead of the whole log.
     """
-    checkpoint_dir(log.sparkSession)
-    compact = (
-        log.where(signed_in() & F.col("ts").isNotNull())
-        .distinct()
-        .groupBy("user_id", "ts")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
-    )
+    events = distinct_rows(log.where(signed_in() & F.col("ts").isNotNull()), "user_id", "ts")
+    compact = stored(events.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n")), "user-instants")
     numbered = number_sessions(compact, "user_id", "ts", idle_ms)
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("events")
@@ -123,13 +120,14 @@ def transitions(log: DataFrame) -> DataFrame:
     """How often song (from_artist, from_song) is followed by (to_artist, to_song)
     within a logged session, ordered by ts then item_in_session (then artist
     and title, so rows tied on both still have one order)."""
-    plays = log.distinct().where(
+    plays = log.where(
         next_song()
         & F.col("user_id").isNotNull()
         & F.col("ts").isNotNull()
         & F.col("artist_name").isNotNull()
         & F.col("song").isNotNull()
     )
+    plays = distinct_rows(plays, "user_id", "session_id", "ts", "item_in_session", "artist_name", "song")
     w = Window.partitionBy("user_id", "session_id").orderBy("ts", "item_in_session", "artist_name", "song")
     pairs = plays.select(
         F.col("artist_name").alias("from_artist"),
@@ -171,50 +169,55 @@ def pagerank(
     where D is the rank held by nodes without out-edges. Iterates until the
     largest change is below ``tolerance``; ranks sum to 1.
 
-    Each iteration is a join of the edges with the ranks and an aggregation
-    by destination; the ranks are checkpointed every few iterations to keep
-    the plan short.
+    Nodes get whole numbers as ids, and every node has a link of no weight to itself,
+    so an iteration is one join of the links with the ranks and one aggregation. Where
+    the ranks can be broadcast, the links stay where they are, arranged by
+    destination, and hardly anything is shuffled. Ranks are stored every few iterations
+    to keep the plan short.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    links = links.checkpoint(eager=True)
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint(eager=True)
-    n, sinks = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
-    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = sinks / n
+    edges = stored(edges, "rank-edges")
+    ends = edges.select(F.col("src").alias("id"), "weight").union(edges.select(F.col("dst").alias("id"), F.lit(0.0)))
+    nodes, last = with_packed_ids(ends.groupBy("id").agg(F.sum("weight").alias("out")), "node", 0)
+    n = last + 1
+    if not n:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    links = (
+        edges.join(nodes.select(F.col("id").alias("src"), F.col("node").alias("from"), "out"), "src")
+        .join(nodes.select(F.col("id").alias("dst"), F.col("node").alias("to")), "dst")
+        .select("from", "to", (F.col("weight") / F.col("out")).alias("p"), F.lit(False).alias("own"), F.lit(False).alias("sink"))
+    )
+    own = nodes.select(F.col("node").alias("from"), F.col("node").alias("to"), F.lit(0.0).alias("p"), F.lit(True).alias("own"), (F.col("out") == 0).alias("sink"))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    small = measured(ranks)[1] <= BROADCAST_LIMIT
+    links = stored(links.union(own).repartition("to" if small else "from"), "rank-links").repartition("to" if small else "from").persist()
+    dangling = nodes.where("out = 0").count() / n
     previous = None
     for i in range(1, max_iterations + 1):
-        contrib = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
+        held = ranks.select(F.col("node").alias("from"), "rank")
         new = (
-            ranks.select("id", "has_out", F.col("rank").alias("old"))
-            .join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-            .select(
-                "id",
-                "has_out",
-                "old",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            links.join(F.broadcast(held) if small else held, "from")
+            .groupBy(F.col("to").alias("node"))
+            .agg(
+                F.sum(F.col("rank") * F.col("p")).alias("c"),
+                F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
+                F.max("sink").alias("sink"),
             )
+            .select("node", "sink", "old", (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"))
         )
-        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.cache()
+        new = stored(new, "ranks") if i % checkpoint_every == 0 else new.persist()
         change, dangling = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
         if previous is not None:
             previous.unpersist()
         previous = new
-        ranks = new.select("id", "has_out", "rank")
+        ranks = new.select("node", "rank")
         if change < tolerance:
-            return ranks.select("id", "rank")
+            found = stored(nodes.join(ranks, "node").select("id", "rank"), "node-ranks")
+            previous.unpersist()
+            links.unpersist()
+            return found
     raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
 
 
