@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.joins import BROADCAST_LIMIT, measured
+from starling.session import stored
+
 
 def row_hash(columns: list[str], seed: int) -> Column:
     """A 64-bit hash of all ``columns``. Spark's hashes pass over NULLs, so where they
@@ -21,3 +24,23 @@ def distinct_rows(df: DataFrame, *kept: str | Column) -> DataFrame:
     """
     marks = [row_hash(df.columns, seed).alias(f"_mark{seed}") for seed in (1, 2)]
     return df.select(*kept, *marks).distinct().drop("_mark1", "_mark2")
+
+
+def one_of_equal_rows(rows: DataFrame, id_column: str) -> DataFrame:
+    """Rows that are equal but for ``id_column`` once, with the smallest of their ids.
+
+    Equal rows share a hash, so only rows whose hash occurs several times are compared,
+    and all others stay where they are. Where those are too many for that, all rows are
+    compared. ``rows`` are read more than once and should be stored.
+    """
+    columns = [c for c in rows.columns if c != id_column]
+
+    def merged(some: DataFrame) -> DataFrame:
+        return some.groupBy(*columns).agg(F.min(id_column).alias(id_column)).select(rows.columns)
+
+    marked = rows.withColumn("_mark", row_hash(columns, 1))
+    repeated = stored(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_mark"), "repeated-rows")
+    if measured(repeated)[1] > BROADCAST_LIMIT:
+        return merged(rows)
+    single = marked.join(F.broadcast(repeated), "_mark", "left_anti").select(rows.columns)
+    return single.unionByName(merged(marked.join(F.broadcast(repeated), "_mark", "left_semi")))

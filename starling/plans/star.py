@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.numeric import truncate_decimal, truncate_whole
 from starling.functions.time import calendar_parts, epoch_ms_to_timestamp
+from starling.operators.distinct import one_of_equal_rows
 from starling.operators.joins import broadcast_if_small
 from starling.operators.keys import next_id, not_in, with_dense_ids, with_packed_ids, with_sparse_ids
 from starling.operators.latest import latest_rows, one_row_per_key
@@ -163,8 +164,8 @@ def song_artist_pairs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     ).join(names, "artist_id")
 
 
-def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Distinct play rows: events matched to a song by artist name, title and length.
+def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Play rows, repeats included: events matched to a song by artist name, title and length.
 
     The match is exact (case and blanks matter, NULL never matches) on the
     staged, truncated length against the stored duration. Unmatched events are
@@ -191,7 +192,12 @@ def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFram
         F.col("e.session_id").alias("session_id"),
         F.col("e.location").alias("location"),
         F.col("e.user_agent").alias("user_agent"),
-    ).distinct()
+    )
+
+
+def resolve_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The distinct play rows of :func:`match_plays`."""
+    return match_plays(staging_events, songs, artists).distinct()
 
 
 def enforce_spec(df: DataFrame, spec) -> DataFrame:
@@ -227,6 +233,14 @@ def with_next_play_ids(wh: Warehouse, plays: DataFrame) -> tuple[DataFrame, int]
     return with_packed_ids(plays, "songplay_id", wh.highest_id("songplays", "songplay_id") + 1)
 
 
+def distinct_with_next_ids(wh: Warehouse, plays: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`with_next_play_ids`, but equal rows of ``plays`` count once. They are
+    told apart once they are stored, so most plays need no shuffle for it; the ids of
+    left out copies stay unused."""
+    rows, last = with_next_play_ids(wh, plays)
+    return one_of_equal_rows(rows, "songplay_id"), last
+
+
 def with_dense_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:
     """Give play rows consecutive ids after the largest existing id, in the total
     order of their eight columns (ascending, NULL first): the same on every run."""
@@ -277,13 +291,13 @@ def append_plays(
     the write itself, so a NULL key appends nothing.
     """
     fact = wh.read("songplays")
-    plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
+    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held:
         plays = new_plays_only(plays, fact)
     if dense_ids:
-        rows, last = with_dense_play_ids(plays, fact), None
+        rows, last = with_dense_play_ids(plays.distinct(), fact), None
     else:
-        rows, last = with_next_play_ids(wh, plays)
+        rows, last = distinct_with_next_ids(wh, plays)
     return wh.append("songplays", enforce_spec(rows, SONGPLAYS), top_id=last)
 
 
@@ -322,10 +336,10 @@ def load_star(
     wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS))
     wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS))
     wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME))
-    plays = resolve_plays(staging_events, wh.read("songs"), wh.read("artists"))
+    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
         plays = new_plays_only(plays, wh.read("songplays"))
-    plays, last = with_next_play_ids(wh, plays)
+    plays, last = distinct_with_next_ids(wh, plays)
     if quarantine_plays:
         bad = F.lit(False)
         for c in SONGPLAYS.required:
@@ -408,8 +422,10 @@ __all__ = [
     "append_songs",
     "append_times",
     "append_users",
+    "distinct_with_next_ids",
     "enforce_spec",
     "load_star",
+    "match_plays",
     "record_load",
     "new_artists",
     "new_plays_only",

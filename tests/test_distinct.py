@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starling.operators.distinct import distinct_rows
+from starling.operators import distinct
+from starling.operators.distinct import distinct_rows, one_of_equal_rows
 from starling.operators.latest import latest_rows
 
 
@@ -20,3 +21,18 @@ def test_latest_rows_are_found_without_sorting(spark):
     latest = latest_rows(df, ["k"], "at")
     assert latest.columns == ["id", "k", "at"] and sorted(r.id for r in latest.collect()) == [96, 97, 98, 99]
     assert "Window" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_equal_rows_are_merged_without_shuffling_the_others(spark):
+    # Ids and values made up for the test; NULLs equal each other.
+    rows = [(5, "a", None), (3, "a", None), (4, "a", ""), (1, None, "a"), (2, "b", "b"), (9, "a", None)]
+    df = spark.createDataFrame(rows, "id bigint, x string, y string")
+    assert sorted(r.id for r in one_of_equal_rows(df, "id").collect()) == [1, 2, 3, 4]
+    single = one_of_equal_rows(df.where("id < 5"), "id")
+    assert single.columns == df.columns and single.count() == 4
+
+
+def test_many_equal_rows_are_merged_too(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "BROADCAST_LIMIT", 0)
+    df = spark.range(100).select("id", (F.col("id") % 7).alias("x"))
+    assert sorted(r.id for r in one_of_equal_rows(df, "id").collect()) == list(range(7))
