@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starling.plans import listening
 from starling.plans import reports as R
 from tests.oracle import assert_same
 
@@ -46,3 +47,13 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, report, sql, scale):
     root = f"{data_dir}/{scale}"
     assert_same(report(spark, root), root, sql)
+
+
+NARROW = [R.daily_active_listeners, R.user_activity_stats, R.session_summary, R.churned_users, R.latest_event_per_user, listening.song_transitions]
+
+
+@pytest.mark.parametrize("report", NARROW, ids=lambda r: r.__name__)
+def test_repeated_events_are_told_apart_without_grouping_by_wide_columns(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line or "Window [" in line]
+    assert grouped and not any("user_agent" in line for line in grouped)
