@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -31,8 +31,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 5_000_000
 #: New chunks that are encoded as one text.
 TOGETHER = 2048
-#: Python counts these as white space, the split pattern does not.
-_ODD = "\x1c\x1d\x1e\x1f"
+#: Token ids that are decoded at once.
+DECODED = 1 << 20
+_BLANKS = "\t\n\v\f\r "
+#: White space beyond ASCII, each character's UTF-8 bytes as one number.
+_WIDE = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 
 _ENCODED = StructType([StructField("ids", ArrayType(IntegerType())), StructField("starts", ArrayType(IntegerType()))])
 
@@ -45,14 +48,25 @@ def byte_characters() -> list[str]:
     return [chr(b if b in prints else next(others)) for b in range(256)]
 
 
-def chunks(text: str) -> list[str] | None:
-    """The text cut wherever white space follows other characters.
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 ``data`` are an ASCII blank after a character that is no white space.
 
-    No piece of the split pattern spans such a place, so each chunk (a word with
-    the white space before it) has the same tokens alone as in its text. None if
-    the text has characters for which that does not hold; encode it whole.
+    No piece of the split pattern spans such a place, so each chunk that starts there
+    (a word with the white space before it) has the same tokens alone as in its text.
     """
-    return None if any(c in text for c in _ODD) else re.findall(r"\s*\S+|\s+", text)
+    blank = np.isin(np.arange(256), list(_BLANKS.encode()))[data]
+    begins = np.zeros(len(data), bool)
+    begins[1:] = blank[1:] & ~blank[:-1]
+    at = np.flatnonzero(begins[1:] & (data[:-1] >= 0x80)) + 1
+    before = data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    wide = np.isin(before, _WIDE) | np.isin(data[at - 3].astype(np.int64) << 16 | before, _WIDE)
+    begins[at[wide]] = False
+    return begins
+
+
+def runs(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``data``, one after the other: each starts at its ``first`` and has its size."""
+    return data[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -72,10 +86,15 @@ class Decoder:
         self.widths = np.zeros(max(self.bytes_of, default=-1) + 1, np.int64)
         for rank, token in self.bytes_of.items():
             self.widths[rank] = len(token)
+        self.bytes = np.frombuffer(b"".join(self.bytes_of[rank] for rank in sorted(self.bytes_of)), np.uint8)
+        self.first = np.cumsum(self.widths) - self.widths  # of each token's bytes
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for; a character may span several ids."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
+        if len(ids) and (ids.min() < 0 or not self.widths[ids].all()):
+            raise KeyError("no token has one of these ids")
+        parts = (ids[at : at + DECODED] for at in range(0, len(ids), DECODED))
+        return b"".join(runs(self.bytes, self.first[part], self.widths[part]).tobytes() for part in parts)
 
 
 class ByteBpe(Decoder):
@@ -112,15 +131,16 @@ class ByteBpe(Decoder):
         self.characters = 0
         self.sizes = self.ids = np.empty(0, np.int32)
 
-    def _learn(self, fresh: set[str]) -> None:
+    def _learn(self, fresh: list[str]) -> None:
         """Remember the ids of new chunks.
 
-        Chunks that go from white space to other characters stay apart when they
+        Chunks that go from a blank to other characters stay apart when they
         follow each other, so many are encoded as one text. The bytes of its
         tokens tell where each chunk ends.
         """
-        joined = [chunk for chunk in fresh if chunk[0].isspace() and not chunk.isspace()]
-        alone = list(fresh.difference(joined))
+        joined, alone = [], []
+        for chunk in fresh:
+            (joined if chunk[0] in _BLANKS and not chunk[-1].isspace() else alone).append(chunk)
         texts = ["".join(joined[at : at + TOGETHER]) for at in range(0, len(joined), TOGETHER)] + alone
         ids = np.concatenate([np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(texts)])
         new = joined + alone
@@ -131,29 +151,34 @@ class ByteBpe(Decoder):
         self.sizes = np.concatenate([self.sizes, np.diff(tokens, prepend=0).astype(np.int32)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """The character of ``text`` that each of its tokens starts in."""
-        data = np.frombuffer(text.encode(), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1  # of each byte
-        widths = self.widths[ids]
-        return character[np.cumsum(widths) - widths]
-
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Of each text the token ids, and the character that each token starts in."""
-        cut = [chunks(text) for text in texts]
+        written = [text.encode() for text in texts]
+        ends = np.cumsum([0, *map(len, written)])  # of the texts, in bytes
+        content = b"".join(written)
+        data = np.frombuffer(content, np.uint8)
+        begins = np.append(chunk_starts(data), True)
+        begins[ends] = True
+        cuts = np.flatnonzero(begins)
+        # Most chunks repeat within these texts, so only the different ones are looked up.
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(content))
+        chunks = chunks.dictionary_encode()
+        different, number = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), chunks.indices.to_numpy()
         if self.characters > REMEMBERED:
             self._forget()
-        if fresh := set().union(*(parts for parts in cut if parts)).difference(self.known):
+        if fresh := [chunk for chunk in different if chunk not in self.known]:
             self._learn(fresh)
-        first = np.cumsum(self.sizes) - self.sizes  # of each chunk's tokens
-        for text, parts in zip(texts, cut):
-            if parts is None:
-                ids = np.array(self.tokenizer.encode(text).ids, np.int32)
-            else:
-                chunk = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-                sizes = self.sizes[chunk]
-                ids = self.ids[np.repeat(first[chunk] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-            yield ids, self.starts(text, ids)
+        known = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        sizes = self.sizes[known][number]
+        ids = runs(self.ids, (np.cumsum(self.sizes) - self.sizes)[known][number], sizes)
+        widths = self.widths[ids]
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1  # of each byte
+        starts = character[np.cumsum(widths) - widths]
+        bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, ends)]  # of the texts, in tokens
+        passed = 0
+        for text, low, high in zip(texts, bounds, bounds[1:]):
+            yield ids[low:high], starts[low:high] - np.int32(passed)
+            passed += len(text)
 
 
 @lru_cache(maxsize=2)

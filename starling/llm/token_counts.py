@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,13 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starling.llm.byte_bpe import chunks
 from starling.llm.columns import in_parts
 from starling.session import ship_package
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 #: Characters of distinct chunks whose counts a worker remembers before it starts anew.
 REMEMBERED = 4_000_000
+#: Python counts these as white space, the split pattern of byte-level tokenizers does not.
+_ODD = "\x1c\x1d\x1e\x1f"
+
+
+def chunks(text: str) -> list[str] | None:
+    """The text cut wherever white space follows other characters.
+
+    No piece of the split pattern spans such a place, so each chunk (a word with
+    the white space before it) has the same tokens alone as in its text. None if
+    the text has characters for which that does not hold; encode it whole.
+    """
+    return None if any(c in text for c in _ODD) else re.findall(r"\s*\S+|\s+", text)
 
 
 class JsonCounter:

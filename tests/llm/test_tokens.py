@@ -2,6 +2,7 @@ import base64
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -79,3 +80,25 @@ def test_cache_is_reused_and_only_misses_are_added(spark, docs):
     again = token_counts.count_tokens(docs(["one two", "three"]), path, cache).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.over_limit) for r in again] == [(2002, True), (1, False)]
     assert spark.read.parquet(cache).count() == 5
+
+
+def test_chunks_start_at_blanks_after_other_characters_only():
+    """Cuts agree with the split pattern beside white space of every width."""
+    text = "é a  b　\n c\x85\td\x1c e 漢   f \x1f\x1f gà h"
+    begins = byte_bpe.chunk_starts(np.frombuffer(text.encode(), np.uint8))
+    cuts = [len(text.encode()[:at].decode()) for at in np.flatnonzero(begins)]
+    pieces = [k for k in range(1, len(text)) if text[k] in " \t\n" and (text[k - 1] in "\x1c\x1f" or not text[k - 1].isspace())]
+    assert cuts == pieces
+    assert byte_bpe.chunk_starts(np.empty(0, np.uint8)).tolist() == []
+
+
+def test_texts_of_one_batch_keep_apart():
+    path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        coder = byte_bpe.ByteBpe(file.read())
+    texts = ["", "one", " two", "", "é ", " \n", "three é漢", ""]
+    together = [(ids.tolist(), starts.tolist()) for ids, starts in coder.encode(texts)]
+    assert together == [(ids.tolist(), starts.tolist()) for text in texts for ids, starts in coder.encode([text])]
+    assert list(coder.encode([])) == []
+    with pytest.raises(KeyError):
+        coder.decode(np.array([-1]))
