@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.operators.joins import BROADCAST_LIMIT, measured
+from starling.operators.joins import BROADCAST_LIMIT, broadcast_if_small, measured
 from starling.session import stored
 
 
@@ -26,6 +26,33 @@ def distinct_rows(df: DataFrame, *kept: str | Column) -> DataFrame:
     return df.select(*kept, *marks).distinct().drop("_mark1", "_mark2")
 
 
+def count_distinct_rows(df: DataFrame) -> int:
+    """``df.distinct().count()``, comparing only rows whose 64-bit hash occurs several
+    times; for all others just that hash is shuffled."""
+    marked = df.withColumn("_mark", row_hash(df.columns, 1))
+    repeated = stored(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-rows")
+    alike = marked.join(broadcast_if_small(repeated.select("_mark")), "_mark", "left_semi")
+    return df.count() - (repeated.agg(F.sum("n")).first()[0] or 0) + distinct_rows(alike).count()
+
+
+def not_among(rows: DataFrame, held: DataFrame, columns: list[str], time: str) -> DataFrame:
+    """Rows that no row of ``held`` equals in ``columns``, where NULL equals NULL.
+
+    ``time`` is one of the columns; rows without it are kept. Only rows on days that
+    both sides have are compared, by 128 bits of hashes, so ``rows`` need no shuffle
+    unless very many of them are held. They are read more than once.
+    """
+    marks = [row_hash(columns, seed).alias(f"_mark{seed}") for seed in (1, 2)]
+    day = F.to_date(time).alias("_day")
+    days = stored(rows.select(day).distinct().join(held.select(day).distinct(), "_day"), "shared-days")
+
+    def compared(some: DataFrame) -> DataFrame:
+        return some.select(day, *marks).join(broadcast_if_small(days), "_day", "left_semi").drop("_day")
+
+    both = stored(compared(rows).join(compared(held), ["_mark1", "_mark2"], "left_semi").distinct(), "held-rows")
+    return rows.select("*", *marks).join(broadcast_if_small(both), ["_mark1", "_mark2"], "left_anti").select(rows.columns)
+
+
 def one_of_equal_rows(rows: DataFrame, id_column: str) -> DataFrame:
     """Rows that are equal but for ``id_column`` once, with the smallest of their ids.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starling.operators import distinct
-from starling.operators.distinct import distinct_rows, one_of_equal_rows
+from starling.operators.distinct import count_distinct_rows, distinct_rows, not_among, one_of_equal_rows
 from starling.operators.latest import latest_rows
 
 
@@ -36,3 +36,24 @@ def test_many_equal_rows_are_merged_too(spark, monkeypatch):
     monkeypatch.setattr(distinct, "BROADCAST_LIMIT", 0)
     df = spark.range(100).select("id", (F.col("id") % 7).alias("x"))
     assert sorted(r.id for r in one_of_equal_rows(df, "id").collect()) == list(range(7))
+
+
+def test_distinct_rows_are_counted_by_comparing_only_similar_ones(spark):
+    # Values made up for the test.
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "b"), (None, None), (None, None), ("a", None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert count_distinct_rows(df) == df.distinct().count() == 4
+    assert count_distinct_rows(df.limit(0)) == 0
+
+
+def test_held_rows_are_left_out(spark):
+    # Times and names made up for the test; NULL names equal each other.
+    def plays(*rows):
+        frame = spark.createDataFrame(rows, "id int, at string, name string")
+        return frame.withColumn("at", F.col("at").cast("timestamp_ntz"))
+
+    noon, night = "2021-01-01 12:00:00", "2021-01-02 23:00:00"
+    rows = plays((1, noon, "a"), (2, noon, None), (3, noon, "b"), (4, night, "a"), (5, None, "a"), (6, noon, "a"))
+    held = plays((7, noon, "a"), (8, noon, None), (9, None, "a"), (9, "2021-01-03 00:00:00", "b"))
+    left = not_among(rows, held, ["at", "name"], "at")
+    assert left.columns == rows.columns and sorted(r.id for r in left.collect()) == [3, 4, 5]
