@@ -247,10 +247,14 @@ def with_dense_play_ids(plays: DataFrame, existing: DataFrame) -> DataFrame:
 
 def new_plays_only(plays: DataFrame, existing: DataFrame) -> DataFrame:
     """Drop play rows whose (start_time, user_id) the fact already holds."""
-    held = existing.select("start_time", "user_id").where(
-        F.col("start_time").isNotNull() & F.col("user_id").isNotNull()
-    )
-    return plays.join(held, ["start_time", "user_id"], "left_anti")
+    held = existing.where(F.col("start_time").isNotNull() & F.col("user_id").isNotNull())
+    return not_among(plays, held, ["start_time", "user_id"], "start_time")
+
+
+def events_without_play(staging_events: DataFrame, existing: DataFrame) -> DataFrame:
+    """Drop events at whose time the fact already holds a play of their user."""
+    timed = staging_events.withColumn("start_time", epoch_ms_to_timestamp("ts"))
+    return new_plays_only(timed, existing).drop("start_time")
 
 
 # -- loads ---------------------------------------------------------------------------
@@ -287,9 +291,9 @@ def append_plays(
     the write itself, so a NULL key appends nothing.
     """
     fact = wh.read("songplays")
-    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held:
-        plays = new_plays_only(plays, fact)
+        staging_events = events_without_play(staging_events, fact)
+    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if dense_ids:
         rows, last = with_dense_play_ids(plays.distinct(), fact), None
     else:
@@ -332,9 +336,9 @@ def load_star(
     wh.append("songs", enforce_spec(new_songs(staging_songs, held("songs")), SONGS))
     wh.append("artists", enforce_spec(new_artists(staging_songs, held("artists")), ARTISTS))
     wh.append("time", enforce_spec(new_times(staging_events, held("time")), TIME))
-    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     if skip_held_plays:
-        plays = new_plays_only(plays, wh.read("songplays"))
+        staging_events = events_without_play(staging_events, wh.read("songplays"))
+    plays = match_plays(staging_events, wh.read("songs"), wh.read("artists"))
     plays, last = distinct_with_next_ids(wh, plays)
     if quarantine_plays:
         bad = F.lit(False)
